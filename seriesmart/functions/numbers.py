@@ -54,7 +54,7 @@ def double_to_value(valor: Column) -> Column:
     back as the same double for every value this range holds.
     """
     finite = ~F.isnan(valor) & (F.abs(valor) < F.lit(float(MAX_MAGNITUDE)))
-    return F.when(finite, valor.cast(VALUE_TYPE))
+    return F.when(finite, valor.try_cast(VALUE_TYPE))
 
 
 def nan_to_null(col: Column) -> Column:
