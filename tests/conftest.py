@@ -22,7 +22,7 @@ def spark():
     checkpoint = tempfile.mkdtemp(prefix="seriesmart-test-", dir="/tmp")
     session = build_session("local[4]", 8, app_name="seriesmart-tests",
                             extra={"spark.checkpoint.dir": checkpoint,
-                                   "spark.driver.memory": "4g"})
+                                   "spark.driver.memory": "12g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
