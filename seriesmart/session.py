@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-less dates, runtime re-planning (AQE turns a
 # shuffle join into a broadcast only when the measured side is small) and skew
@@ -34,22 +35,36 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder that written intermediate tables go to.
 
-    On a cluster this setting names durable shared storage and is only read.
-    Where it is unset (local runs, tests) a fresh local folder is created and
-    registered as the checkpoint directory.
+    It is ``spark.checkpoint.dir``, else the folder given to ``setCheckpointDir``.
+    A local session without either gets a fresh local folder; on a cluster that
+    would scatter the files over the machines, so there it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or context.getConf().get("spark.checkpoint.dir", None)
+            or context.getCheckpointDir())
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="seriesmart-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job run's tables."""
     return f"{checkpoint_root(spark)}/seriesmart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and return it as read back.
+
+    Later steps then start from files that outlive any executor, and the planner
+    knows the table's real size.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
