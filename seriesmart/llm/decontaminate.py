@@ -84,3 +84,9 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, containment: float = CONT
             .groupBy("doc_id", "item_id", "n_shingles").agg(F.count_distinct("shingle").alias("shared"))
             .select("doc_id", "item_id", (F.col("shared") / F.col("n_shingles")).alias("containment"))
             .filter(F.col("containment") >= containment - 1e-9))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that hold no benchmark item."""
+    leaked = stored(benchmark_leaks(docs, items, containment).select("doc_id").distinct(), "leaked")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

@@ -64,3 +64,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
             .join(starts, ["shard", "bin"])
             .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
                     (F.col("start") + F.col("row") - 1).cast("long").alias("slot"), "grown_shard"))
+
+
+def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """The rows of ``docs`` with their ``shard``; a column of that name is replaced."""
+    return docs.withColumn("shard", jump_shards(F.col("doc_id"), shards)["shard"].cast("int"))

@@ -171,3 +171,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (prints.join(grouped.join(smallest, "root").select("bits", "component_id"), "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, less near duplicates: a group keeps its smallest ``doc_id``.
+
+    An id stands for one document, so a row repeated under its id stays once. Rows without
+    an id can't be told apart and all stay.
+    """
+    groups = stored(near_duplicates(docs, shingle_words, max_bits), "near-duplicates")
+    dropped = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "dropped")
+    repeated = stored(groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1")
+                      .select("doc_id"), "repeated")
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    if repeated.take(1):
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    return kept

@@ -267,3 +267,18 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
                            T.StructField("evidence", T.ArrayType(T.LongType()))])
     held_out = F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out")
     return docs.select("doc_id", held_out, "text").mapInArrow(batches, schema)
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below 0.5."""
+    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, examples))
+    doc_id, text = docs.columns.index("doc_id"), docs.columns.index("text")
+
+    def batches(rows):
+        terms = _Terms(model.value.vocabulary)
+        for batch in rows:
+            scores = [model.value.score(terms.counts(t.as_py()), i.as_py())[0]
+                      for i, t in zip(batch.column(doc_id), batch.column(text))]
+            yield batch.filter(pa.array([score < 0.5 for score in scores], pa.bool_()))
+
+    return docs.mapInArrow(batches, docs.schema)
