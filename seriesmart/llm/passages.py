@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriesmart.session import stored
-
 WINDOW = 48         # a chunk ends at least once in so many bytes
 HASH_BYTES = 16     # bytes that the rolling hash sees
 MIN_WORDS = 36      # words in whole repeated chunks; a repeat of over 50 words holds at least that many
@@ -57,7 +55,11 @@ def chunk_ends(data: bytes, window: int = WINDOW) -> np.ndarray:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, number, start, stop, words, digest)``: every chunk of every text, in bytes."""
+    """``(doc_id, place, digest)``: every chunk of every text.
+
+    ``place`` packs the first byte, the bytes and the words of a chunk into one number, as
+    there are many chunks to move: ``start << 16 | bytes << 8 | words``.
+    """
     def batches(rows):
         for batch in rows:
             for at, text in enumerate(batch.column(1)):
@@ -68,17 +70,14 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 starts = np.concatenate(([0], stops[:-1]))
                 spaces = np.frombuffer(data, np.uint8) <= 32
                 begun = np.concatenate(([0], np.cumsum(~spaces & np.concatenate(([True], spaces[:-1])))))
+                place = starts << 16 | (stops - starts) << 8 | (begun[stops] - begun[starts])
                 digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), stops.tolist())),
                                       np.uint64, len(stops)).view(np.int64)
-                ids = pa.repeat(batch.column(0)[at], len(stops))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.arange(len(stops), dtype=np.int32)), pa.array(starts.astype(np.int32)),
-                     pa.array(stops.astype(np.int32)), pa.array((begun[stops] - begun[starts]).astype(np.int32)),
-                     pa.array(digests)], names=["doc_id", "number", "start", "stop", "words", "digest"])
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(0)[at], len(stops)), pa.array(place),
+                                                  pa.array(digests)], names=["doc_id", "place", "digest"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
-                           *[T.StructField(n, T.IntegerType()) for n in ("number", "start", "stop", "words")],
-                           T.StructField("digest", T.LongType())])
+                           T.StructField("place", T.LongType()), T.StructField("digest", T.LongType())])
     return docs.select("doc_id", "text").mapInArrow(batches, schema)
 
 
@@ -91,12 +90,20 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``is_first`` and is the one to keep. Null and empty texts have none. Rows without an id
     are left out, and rows that share an id count as one document.
     """
-    chunks = stored(_chunks(docs.filter("doc_id is not null")), "chunks")
-    repeated = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-                .filter("first_doc_id < last").drop("last"))
-    run = Window.partitionBy("doc_id").orderBy("number")
-    return (chunks.join(repeated, "digest")
-            .withColumn("run", F.col("number") - F.dense_rank().over(run))
+    # One shuffle serves both uses of the chunks. For that both must read the same columns,
+    # hence the smallest place among the sums.
+    chunks = _chunks(docs.filter("doc_id is not null")).repartition("digest")
+    repeated = (chunks.groupBy("digest")
+                .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.min("place").alias("low"))
+                .filter("first_doc_id < last and low >= 0").select("digest", "first_doc_id"))
+    start = F.shiftright("place", 16)
+    size = F.shiftright("place", 8).bitwiseAND(F.lit(255))
+    found = chunks.join(repeated, "digest").select(
+        "doc_id", "first_doc_id", start.alias("start"), (start + size).alias("stop"),
+        F.col("place").bitwiseAND(F.lit(255)).alias("words")).dropDuplicates(["doc_id", "start", "stop"])
+    order = Window.partitionBy("doc_id").orderBy("start", "stop")
+    return (found.withColumn("begins", F.when(F.lag("stop").over(order) == F.col("start"), 0).otherwise(1))
+            .withColumn("run", F.sum("begins").over(order))
             .groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
                  F.sum("words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
