@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesmart.session import stored
+
 EXAMPLES = 600          # texts with a marked secret, and as many without, that the field is trained on
 KINDS = ("assign", "access", "hex", "tagged")
 
@@ -45,7 +47,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
-    found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    if max(map(len, text.split()), default=0) >= 24:
+        found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     return sorted(found)
 
 
@@ -63,7 +66,7 @@ def _shape(token: str) -> tuple[int, ...]:
         n == 0, 1 <= n < 6, 6 <= n < 12, 12 <= n < 20, 20 <= n < 32, n >= 32,
         digits == 0, 0 < digits < n, digits == n > 0, lower and upper, not lower and upper, marks,
         changes >= 3, changes >= 6, plain, n >= 16 and len(set(core)) >= 10,
-        core.startswith("AKIA"), bool(_HEX.fullmatch(core)), "@" in core or "://" in core, core.count(".") >= 2,
+        n >= 16 and core.startswith("AKIA"), bool(_HEX.fullmatch(core)), "@" in core or "://" in core, core.count(".") >= 2,
         token in ("=", ":", ":=", "=>"), token.endswith(("=", ":")), bool(_KEYWORD.search(core)),
         token[:1] in "\"'`", "=" in core[1:-1])))
 
@@ -71,23 +74,33 @@ def _shape(token: str) -> tuple[int, ...]:
 _WIDTH = len(_shape("x"))
 
 
+# Letters and digits by kind: the shape of a short token without a keyword depends on no more.
+_KINDS_OF = str.maketrans("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "a" * 26 + "A" * 26 + "0" * 10)
+
+
 class _Shapes(dict):
     """Token to the number of its shape; shapes are numbered as they occur."""
 
     def __init__(self):
         super().__init__()
+        self.short: dict[str, int] = {}
         self.numbers: dict[tuple[int, ...], int] = {}
         self.rows: list[tuple[int, ...]] = []
 
     def __missing__(self, token: str) -> int:
-        shape = _shape(token)
-        if shape not in self.numbers:
-            self.numbers[shape] = len(self.rows)
-            self.rows.append(shape)
+        kinds = token.translate(_KINDS_OF) if len(token) < 16 and not _KEYWORD.search(token) else None
+        number = self.short.get(kinds)
+        if number is None:
+            shape = _shape(token)
+            number = self.numbers.setdefault(shape, len(self.rows))
+            if number == len(self.rows):
+                self.rows.append(shape)
+            if kinds is not None and len(self.short) < _CACHE:
+                self.short[kinds] = number
         if len(self) >= _CACHE:
             self.clear()
-        self[token] = self.numbers[shape]
-        return self[token]
+        self[token] = number
+        return number
 
     def of(self, tokens: list[str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, tokens), np.int32, len(tokens))
@@ -207,7 +220,7 @@ def _sequences(texts: list[str], width: int = 24) -> tuple[np.ndarray, np.ndarra
         centres = list(np.flatnonzero(tags == BEGIN)[:4]) or [int(random.integers(len(rows)))]
         for centre in centres:
             low = max(0, min(centre - width // 2, len(rows) - width))
-            window, tag = flat[low:low + width], tags[low:low + width]
+            window, tag = flat[low:low + width].astype(np.float32), tags[low:low + width]
             alone = window.copy()
             alone[:, _BLANK] = 0
             if len(window) == width:
@@ -256,10 +269,13 @@ def train(texts: list[str], rounds: int = 150) -> Field:
 
 def training_texts(docs: DataFrame, examples: int = EXAMPLES) -> list[str]:
     """At most ``examples`` texts that match a pattern and as many others, chosen by a hash of their id."""
-    docs = docs.select("doc_id", "text").filter("text is not null").withColumn("marked", F.col("text").rlike(_ANY))
-    order = F.xxhash64("doc_id", "text"), "doc_id"
-    sample = [docs.filter(F.col("marked") == marked).orderBy(*order).limit(examples).select("text") for marked in (True, False)]
-    return [row.text for part in sample for row in part.collect()]
+    docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
+    marks = stored(docs.select("doc_id", F.col("text").rlike(_ANY).alias("marked")), "marks")
+    chosen = [marks.filter(F.col("marked") == marked).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+              for marked in (True, False)]
+    chosen = stored(chosen[0].unionByName(chosen[1]).select("doc_id").distinct(), "chosen")
+    rows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").collect()
+    return [row.text for row in sorted(rows, key=lambda row: (row.doc_id, row.text))]
 
 
 def scan_secrets(docs: DataFrame, model: Field | None = None) -> DataFrame:
