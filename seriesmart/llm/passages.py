@@ -55,10 +55,11 @@ def chunk_ends(data: bytes, window: int = WINDOW) -> np.ndarray:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, place, digest)``: every chunk of every text.
+    """``(doc_id, places, digest)``: every different chunk of every text, and where it stands.
 
-    ``place`` packs the first byte, the bytes and the words of a chunk into one number, as
-    there are many chunks to move: ``start << 16 | bytes << 8 | words``.
+    A line that fills a document is one row of it, so no digest gathers more rows than
+    there are documents. A place packs the first byte, the bytes and the words of a chunk
+    into one number: ``start << 16 | bytes << 8 | words``.
     """
     def batches(rows):
         for batch in rows:
@@ -73,11 +74,14 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 place = starts << 16 | (stops - starts) << 8 | (begun[stops] - begun[starts])
                 digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), stops.tolist())),
                                       np.uint64, len(stops)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(0)[at], len(stops)), pa.array(place),
-                                                  pa.array(digests)], names=["doc_id", "place", "digest"])
+                order = np.argsort(digests, kind="stable")
+                digests, first = np.unique(digests[order], return_index=True)
+                places = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(place[order]))
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(0)[at], len(digests)), places,
+                                                  pa.array(digests)], names=["doc_id", "places", "digest"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
-                           T.StructField("place", T.LongType()), T.StructField("digest", T.LongType())])
+                           T.StructField("places", T.ArrayType(T.LongType())), T.StructField("digest", T.LongType())])
     return docs.select("doc_id", "text").mapInArrow(batches, schema)
 
 
@@ -91,14 +95,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     are left out, and rows that share an id count as one document.
     """
     # One shuffle serves both uses of the chunks. For that both must read the same columns,
-    # hence the smallest place among the sums.
+    # hence the number of places among the sums.
     chunks = _chunks(docs.filter("doc_id is not null")).repartition("digest")
     repeated = (chunks.groupBy("digest")
-                .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.min("place").alias("low"))
-                .filter("first_doc_id < last and low >= 0").select("digest", "first_doc_id"))
+                .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max(F.size("places")).alias("most"))
+                .filter("first_doc_id < last and most > 0").select("digest", "first_doc_id"))
     start = F.shiftright("place", 16)
     size = F.shiftright("place", 8).bitwiseAND(F.lit(255))
-    found = chunks.join(repeated, "digest").select(
+    found = chunks.join(repeated, "digest").select("doc_id", "first_doc_id", F.explode_outer("places").alias("place")).select(
         "doc_id", "first_doc_id", start.alias("start"), (start + size).alias("stop"),
         F.col("place").bitwiseAND(F.lit(255)).alias("words")).dropDuplicates(["doc_id", "start", "stop"])
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
