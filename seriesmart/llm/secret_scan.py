@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ _TOKEN = re.compile(r"\S+")
 _KEYWORD = re.compile(r"passw|secret|token|api.?key|credential|bearer|authorization|private|pwd|login", re.IGNORECASE)
 _EDGE = "\"'`.,;:!?()[]{}<>*#$%&|"
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
-_CACHE = 500_000
+_CACHE = 100_000
 _AROUND = (-2, -1, 0, 1)   # neighbours whose shapes count
 
 
@@ -292,12 +292,13 @@ def scan_secrets(docs: DataFrame, model: Field | None = None) -> DataFrame:
         return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
     def batches(rows):
+        own = replace(shared.value, shapes=_Shapes(), scores=np.zeros((len(_AROUND), 0, 3)))  # remembers for one task
         for batch in rows:
             columns: list[list] = [[] for _ in range(6)]
             for value in batch.column(1):
                 text = value.as_py() or ""
                 base = pattern_spans(text)
-                more = [(a, 3, b) for a, b in shared.value.spans(text)
+                more = [(a, 3, b) for a, b in own.spans(text)
                         if not any(start < b and a < end for start, _, end in base)]
                 kinds = [kind for _, kind, _ in base]
                 row = (*(kinds.count(k) for k in range(3)), hashlib.sha256(written(base).encode()).hexdigest(),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ FOLDS = 5              # rows in fold 0 are held out of learning
 COMMON = 3.0           # weight of one term that every text has: few telling terms among much else then count for less
 _COPY_BITS = 6         # examples whose fingerprints are this close count as copies of one another
 _WORD = re.compile(r"\w+")
-_CACHE = 400_000
+_CACHE = 100_000
 
 
 def fold(doc_id: Column) -> Column:
@@ -122,7 +122,7 @@ class ToxicityModel:
         """The nearest examples other than the document itself."""
         key = frozenset(counts.items())
         if key not in self.seen:
-            if len(self.seen) >= _CACHE // 10:
+            if len(self.seen) >= _CACHE // 20:
                 self.seen.clear()
             self.seen[key] = self.index.nearest(self.vector(counts), NEIGHBOURS + 1)
         return [(score, i) for score, i in self.seen[key] if self.index.ids[i] != doc_id][:NEIGHBOURS]
@@ -250,9 +250,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, examples))
 
     def batches(rows):
-        terms = _Terms(model.value.vocabulary)
+        own = replace(model.value, seen={})  # what a task remembers goes with it
+        terms = _Terms(own.vocabulary)
         for batch in rows:
-            scored = [model.value.score(terms.counts(text.as_py()), doc_id.as_py())
+            scored = [own.score(terms.counts(text.as_py()), doc_id.as_py())
                       for doc_id, text in zip(batch.column(0), batch.column(2))]
             scores = np.array([score for score, _ in scored])
             yield pa.RecordBatch.from_arrays(
@@ -275,9 +276,10 @@ def without_toxic(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     doc_id, text = docs.columns.index("doc_id"), docs.columns.index("text")
 
     def batches(rows):
-        terms = _Terms(model.value.vocabulary)
+        own = replace(model.value, seen={})  # what a task remembers goes with it
+        terms = _Terms(own.vocabulary)
         for batch in rows:
-            scores = [model.value.score(terms.counts(t.as_py()), i.as_py())[0]
+            scores = [own.score(terms.counts(t.as_py()), i.as_py())[0]
                       for i, t in zip(batch.column(doc_id), batch.column(text))]
             yield batch.filter(pa.array([score < 0.5 for score in scores], pa.bool_()))
 
