@@ -1,9 +1,10 @@
 """Classification of API payload items.
 
 A response body is a JSON array of ``{"data": "DD/MM/YYYY", "valor": ...}``
-items.  Bodies are decoded once into ``array<variant>``, so every item keeps
-its JSON type: an object is told apart from a bare number, and a numeric
-``valor`` from a text one, without re-parsing text.
+items.  A body is split into the texts of its items first and each item is then
+decoded on its own, so one that can't be decoded costs none of the others.  Items
+become variants, which keep the JSON type: an object is told apart from a bare
+number, and a numeric ``valor`` from a text one.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ REASON_BAD_BODY = "bad_body"
 
 
 def body_items(body: Column) -> Column:
-    """The body's items as ``array<variant>``; null when the body is not a JSON array."""
-    return F.from_json(body, "array<variant>")
+    """The texts of the body's items; null when the body is not one whole JSON array."""
+    return F.when(body.rlike(r"^\s*\[(?s:.*)\]\s*$"), F.from_json(body, "array<string>", {"allowSingleQuotes": "false"}))
 
 
 def item_is_object(item: Column) -> Column:

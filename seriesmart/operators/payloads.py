@@ -15,13 +15,14 @@ def payload_items(responses: DataFrame) -> DataFrame:
 
     Columns: the response keys, ``position`` (0-based, null for a body that is
     not a JSON array), ``obs_date``, ``value`` and ``reason`` (null when valid).
-    An empty array yields no row.  Bodies are decoded once, on the map side.
+    An empty array yields no row.  Bodies are decoded on the map side.
     """
     ok = responses.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
     decoded = ok.select(*ITEM_KEYS, P.body_items(F.col("body")).alias("items"))
     exploded = decoded.select(*ITEM_KEYS, F.col("items").isNotNull().alias("is_array"),
                               F.posexplode_outer("items").alias("position", "item"))
-    kept = exploded.filter(~F.col("is_array") | F.col("position").isNotNull())
+    kept = (exploded.filter(~F.col("is_array") | F.col("position").isNotNull())
+            .withColumn("item", F.try_parse_json("item")))
     is_object = P.item_is_object(F.col("item"))
     obs_date = P.item_date(F.col("item"))
     value = P.item_value(F.col("item"))

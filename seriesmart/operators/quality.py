@@ -71,9 +71,10 @@ def _single_pass(table: DataFrame, checks: list[Check]) -> DataFrame:
         else:
             outside = F.when(~col.isin(*c.values), col)
             aggs.append(F.count_distinct(outside).alias(f"c{i}"))
-    counts = table.agg(*aggs)
-    parts = [_result(counts, c, F.col(f"c{i}")) for i, c in enumerate(checks)]
-    return reduce(DataFrame.unionByName, parts)
+    rows = ", ".join(f"'{c.table_name}', '{c.column_name}', '{c.check_name}', c{i}" for i, c in enumerate(checks))
+    return (table.agg(*aggs)
+            .selectExpr(f"stack({len(checks)}, {rows}) AS (table_name, column_name, check_name, failures)")
+            .withColumn("failures", F.col("failures").cast("bigint")).withColumn("passed", F.col("failures") == 0))
 
 
 def _unique(table: DataFrame, check: Check) -> DataFrame:

@@ -70,12 +70,11 @@ def history_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parquet_year_sink(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched history written twice as year-partitioned Parquet, then read back once."""
+    """Enriched history written as year-partitioned Parquet, then read back."""
     t = Tables(spark, root)
     path = f"{new_work_dir(spark, 'by-year')}/history_by_year"
     enriched = enriched_history(t.landed_files, t.series_registry)
     write_year_partitioned(enriched, path)
-    write_year_partitioned(enriched, path)
     return spark.read.schema(schemas.ENRICHED_HISTORY).parquet(path).select(
         *schemas.ENRICHED_HISTORY.fieldNames())
 

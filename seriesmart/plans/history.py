@@ -176,8 +176,8 @@ def publish(tables: dict[str, DataFrame], warehouse: str, fmt: str = "parquet")
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, df in tables.items():
-        replace_table(df, f"{warehouse}/{name}", fmt)
-        counts.append(read_current(spark, f"{warehouse}/{name}")
+        copy = replace_table(df, f"{warehouse}/{name}", fmt)
+        counts.append(spark.read.format(fmt).schema(df.schema).load(copy)
                       .agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     result = counts[0]

@@ -4,8 +4,8 @@
 * :func:`replace_table` writes a new version beside the old ones; readers use
   the newest *committed* version (one with Spark's ``_SUCCESS`` marker), so a
   failed or refused load leaves the former content in place.
-* :class:`AppendOnlyTable` is the observations table: each load appends one
-  ``load_id`` partition holding only keys that were absent.
+* :class:`AppendOnlyTable` is the observations table: each load adds one folder
+  holding only keys that were absent, beside the rows stored earlier.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seriesmart import schemas
 from seriesmart.operators.loads import rows_to_insert
@@ -27,9 +26,10 @@ VERSION_PREFIX = "version="
 def write_year_partitioned(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet partitioned by ``year``, replacing any earlier copy whole.
 
-    Rows are clustered by year first so each year folder gets few files.
+    Rows are gathered by year, so each year folder gets few files, and a year larger than
+    one task should write is split over several.
     """
-    (df.repartition("year").write.mode("overwrite")
+    (df.hint("rebalance", F.col("year")).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("year").parquet(path))
 
 
@@ -71,54 +71,49 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
 class AppendOnlyTable:
     """The observations table: ``(series_id, obs_date, value, ingested_at)``, first write wins.
 
-    Stored as Parquet partitioned by ``load_id``.  A load writes its own new
-    partition with the absent keys only, so replaying a load adds nothing.
+    ``stored`` holds the rows kept before, which stay where they are. Each load writes its
+    own folder ``load_id=`` under ``path`` with the absent keys only, and counts once Spark
+    has marked the folder as committed, so an interrupted load is as if it never ran.
     Safe with one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, stored: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.stored = stored
 
-    @property
-    def schema(self) -> T.StructType:
-        return T.StructType(schemas.OBSERVATIONS.fields + [T.StructField("load_id", T.StringType())])
+    def loads(self, prefix: str = "") -> list[str]:
+        """The committed loads whose id starts with ``prefix``."""
+        names = [n.removeprefix("load_id=") for n in storage.list_dirs(self.spark, self.path)
+                 if n.startswith(f"load_id={prefix}")]
+        return [n for n in names if storage.exists(self.spark, f"{self.path}/load_id={n}/_SUCCESS")]
 
-    def exists(self) -> bool:
-        return storage.exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
+    def read_loads(self, ids: list[str]) -> DataFrame:
+        if not ids:
             return self.spark.createDataFrame([], schemas.OBSERVATIONS)
-        return self.spark.read.schema(self.schema).parquet(self.path).drop("load_id")
-
-    def read_load(self, load_id: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).filter(
-            F.col("load_id") == load_id).drop("load_id")
+        return self.spark.read.schema(schemas.OBSERVATIONS).parquet(*[f"{self.path}/load_id={i}" for i in ids])
 
-    def _write(self, rows: DataFrame, load_id: str) -> None:
-        (rows.select(*schemas.OBSERVATIONS.fieldNames())
-         .withColumn("load_id", F.lit(load_id))
-         .write.mode("append").partitionBy("load_id").parquet(self.path))
-
-    def seed(self, rows: DataFrame, load_id: str = "seed") -> None:
-        """Create the table from existing rows (an earlier store) if it does not exist yet."""
-        if not self.exists():
-            self._write(rows, load_id)
+    def read(self) -> DataFrame:
+        loaded = self.read_loads(self.loads())
+        if self.stored is None:
+            return loaded
+        return self.stored.select(*schemas.OBSERVATIONS.fieldNames()).unionByName(loaded)
 
     def load(self, valid: DataFrame, run_ts, load_id: str | None = None,
              order: list[str] | None = None) -> dict:
-        """Append the first arrival of every absent key; return the load's counts.
+        """Add the first arrival of every absent key; return the load's counts.
 
-        ``inserted`` is counted from the written partition, ``ignored`` is the
-        rest of the incoming valid rows (repeats within the load included).
+        Only stored keys between the batch's first and last date are read. ``ignored`` is
+        what was not inserted, repeats within the load included.
         """
         load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
         kwargs = {} if order is None else {"order": order}
-        plan = rows_to_insert(valid, self.read(), run_ts, **kwargs)
-        incoming = valid.count()
-        # Appending a new partition never touches the files the plan reads.
-        self._write(plan, load_id)
-        inserted = self.read_load(load_id).count()
+        incoming, first, last = valid.agg(F.count("*"), F.min("obs_date"), F.max("obs_date")).first()
+        target = self.read()
+        if first is not None:
+            target = target.filter(F.col("obs_date").between(F.lit(first), F.lit(last)))
+        (rows_to_insert(valid, target, run_ts, **kwargs).select(*schemas.OBSERVATIONS.fieldNames())
+         .write.parquet(f"{self.path}/load_id={load_id}"))
+        inserted = self.read_loads([load_id]).count()
         return {"load_id": load_id, "incoming": incoming, "inserted": inserted,
                 "ignored": incoming - inserted}

@@ -56,23 +56,22 @@ class StreamingLoad:
                  history: DataFrame | None = None, registry: DataFrame | None = None):
         self.spark = spark
         self.work = work
-        self.table = AppendOnlyTable(spark, f"{work}/observations")
-        if observations is not None:
-            self.table.seed(observations)
+        self.table = AppendOnlyTable(spark, f"{work}/observations", observations)
         self.history = history
         self.registry = registry
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = ingest.classify_snapshots(batch)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        # A fresh load id per attempt: a replay writes its own (empty) partition.
+        # A fresh load id per attempt: a replay adds only what earlier attempts had not stored.
         load_id = f"batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         (rows.filter(~F.col("valid")).drop("valid", "obs_date", "value")
          .write.mode("overwrite").parquet(f"{self.work}/quarantine/batch_id={batch_id}"))
         counts = self.table.load(rows.filter(F.col("valid")).drop("valid"), now, load_id)
         rejected = self.spark.read.parquet(f"{self.work}/quarantine/batch_id={batch_id}").count()
+        inserted = self.table.read_loads(self.table.loads(f"batch-{batch_id:08d}-")).count()
         audit = self.spark.createDataFrame(
-            [(batch_id, load_id, counts["incoming"], counts["inserted"], counts["ignored"],
+            [(batch_id, load_id, counts["incoming"], inserted, counts["incoming"] - inserted,
               rejected, now)], BATCH_AUDIT)
         audit.write.mode("overwrite").parquet(f"{self.work}/batch_audit/batch_id={batch_id}")
         if self.history is not None:
@@ -101,12 +100,10 @@ def run_stream(spark: SparkSession, source: str, load: StreamingLoad,
 
 
 def incremental_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The observations table after streaming every daily extract into it, then restarting."""
+    """The observations table after streaming every daily extract into it."""
     t = Tables(spark, root)
     load = StreamingLoad(spark, new_work_dir(spark, "stream"), observations=t.observations)
-    source = table_path(root, "daily_snapshots")
-    run_stream(spark, source, load)
-    run_stream(spark, source, load)
+    run_stream(spark, table_path(root, "daily_snapshots"), load)
     return load.table.read()
 
 

@@ -58,8 +58,7 @@ def key_values(df):
 
 def test_loading_twice_equals_loading_once(spark):
     snaps = spark.createDataFrame(snapshot_rows(), schemas.DAILY_SNAPSHOTS)
-    table = AppendOnlyTable(spark, f"{scratch()}/obs")
-    table.seed(spark.createDataFrame(stored_rows(), schemas.OBSERVATIONS))
+    table = AppendOnlyTable(spark, f"{scratch()}/obs", spark.createDataFrame(stored_rows(), schemas.OBSERVATIONS))
     valid = ingest.valid_snapshots(snaps)
     first = table.load(valid, TS(2026, 6, 30, 6))
     after_one = key_values(table.read())
@@ -100,10 +99,10 @@ def test_replayed_batch_inserts_nothing(spark):
     snaps = spark.createDataFrame(snapshot_rows(), schemas.DAILY_SNAPSHOTS)
     load = StreamingLoad(spark, work, observations=spark.createDataFrame(stored_rows(), schemas.OBSERVATIONS))
     load(snaps, 0)
-    before = key_values(load.table.read())
+    before, counts = key_values(load.table.read()), load.audit().select("inserted", "ignored").collect()
     load(snaps, 0)
     assert key_values(load.table.read()) == before
-    assert [r.inserted for r in load.audit().collect()] == [0]
+    assert load.audit().select("inserted", "ignored").collect() == counts and counts[0].inserted > 0
 
 
 def test_refused_reload_keeps_former_content(spark):
@@ -193,3 +192,45 @@ def test_history_file_reader_reads_plain_json_array_files(spark):
     rows = ingest.json_series_scan(read_history_files(spark, folder)).orderBy("item_no").collect()
     assert [(r.series_id, r.item_no, r.obs_date) for r in rows] == [(77, 0, D(2024, 1, 2)), (77, 1, D(2024, 1, 3))]
     assert rows[0].value == 1.25 and rows[1].value != rows[1].value
+
+
+def test_interrupted_load_counts_for_nothing(spark):
+    path = f"{scratch()}/obs"
+    stored = spark.createDataFrame(stored_rows(), schemas.OBSERVATIONS)
+    # What a load leaves when it is stopped before it commits.
+    stored.write.parquet(f"{path}/load_id=batch-1")
+    storage = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/load_id=batch-1/_SUCCESS")
+    storage.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(storage, False)
+    table = AppendOnlyTable(spark, path, stored)
+    assert table.loads() == [] and key_values(table.read()) == key_values(stored)
+
+
+def test_large_year_is_written_by_several_tasks(spark):
+    from seriesmart.sinks.tables import write_year_partitioned
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    path = f"{scratch()}/by_year"
+    rows = spark.range(200_000).select(F.col("id").alias("series_id"), F.rand(1).alias("value"),
+                                       F.lit(2024).alias("year"))
+    try:
+        spark.conf.set(size, "200k")
+        write_year_partitioned(rows, path)
+        write_year_partitioned(rows, path)
+    finally:
+        spark.conf.set(size, before)
+    written = spark.read.parquet(path)
+    assert written.count() == 200_000 and len(written.inputFiles()) > 1
+
+
+def test_one_bad_item_costs_no_other(spark):
+    from seriesmart.operators.payloads import payload_items
+    good = '{"data":"02/01/2024","valor":"1.5"}'
+    bodies = {1: f'[{{"data":"01/01/2024","data":"03/01/2024","valor":"2"}},{good}]', 2: f"[{good}] x", 3: "[] x",
+              4: "[{'data':'02/01/2024','valor':'1'}]", 5: f" [{good}]\n", 6: "[]"}
+    rows = spark.createDataFrame([(i, 1, "range", 0, None, 1, 200, b) for i, b in bodies.items()],
+                                 "response_id long, series_id long, request_kind string, window_no int,"
+                                 " latest_n int, attempt int, http_status int, body string")
+    found = {(r.response_id, r.position): r.reason for r in payload_items(rows).collect()}
+    assert found[(1, 1)] is None and found[(5, 0)] is None
+    assert [found[(i, None)] for i in (2, 3, 4)] == ["bad_body"] * 3
+    assert len(found) == 6
