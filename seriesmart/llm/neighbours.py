@@ -30,9 +30,9 @@ _GRAPH = 10
 def _nearest(points: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """Numbers of the ``k`` points nearest to each query, in blocks of queries."""
     norms, found = (points ** 2).sum(1), []
-    for at in range(0, len(queries), 1000):
-        distance = norms - 2 * queries[at:at + 1000] @ points.T
-        found.append(np.argpartition(distance, min(k, len(points) - 1), 1)[:, :k])
+    for at in range(0, len(queries), 250):
+        distance = norms - 2 * queries[at:at + 250] @ points.T
+        found.append(np.argpartition(distance, min(k, len(points) - 1), 1)[:, :k].copy())  # not a view of the whole
     return np.concatenate(found)
 
 
