@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.session import stored
@@ -170,8 +170,8 @@ def nearest_neighbours(rows: DataFrame, queries_every: int = 100, k: int = NEIGH
 
     Queries are the rows whose ``vec_id`` is divisible by ``queries_every``; candidates are
     all rows but the query's own. ``score`` is the Euclidean distance, ties go to the
-    smaller id. Each part is compared in blocks of bounded size, and a block passes on only
-    its ``k`` best per query, so a part with very many rows is no burden on one task.
+    smaller id. The rows and the queries of a part are compared in blocks of bounded size, and
+    a block passes on only its ``k`` best per query, so a part with very many rows is no burden on one task.
     """
     vectors = stored(usable_vectors(rows), "vectors")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
@@ -186,15 +186,22 @@ def nearest_neighbours(rows: DataFrame, queries_every: int = 100, k: int = NEIGH
                 yield batch.assign(parts=list(ranked.astype(np.int32)))
 
     placed = stored(vectors.mapInPandas(place, "vec_id long, embedding array<double>, parts array<int>"), "placed")
-    sizes = placed.groupBy(F.col("parts")[0].alias("part")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    sizes = stored(sizes, "parts")
-    points = (placed.withColumn("part", F.col("parts")[0]).join(F.broadcast(sizes), "part")  # a row per part
-              .select("part", F.pmod(F.xxhash64("vec_id", "embedding"), "blocks").alias("block"), "vec_id", "embedding"))
     asked = (placed.filter(F.pmod("vec_id", F.lit(queries_every)) == 0).dropDuplicates(["vec_id"])
-             .select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode("parts").alias("part"))
-             .join(F.broadcast(sizes), "part")
-             .select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
-                     "query_id", "query"))
+             .select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode("parts").alias("part")))
+    blocks = F.ceil(F.count("*") / BLOCK)
+    sizes = stored(placed.groupBy(F.col("parts")[0].alias("part")).agg(blocks.alias("blocks"))
+                   .join(asked.groupBy("part").agg(blocks.alias("query_blocks")), "part"), "parts")  # a row per part
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    points = (placed.withColumn("part", F.col("parts")[0]).join(F.broadcast(sizes), "part")
+              .select("part", F.pmod(F.xxhash64("vec_id", "embedding"), "blocks").alias("block"),
+                      every("query_blocks").alias("query_block"), "vec_id", "embedding"))
+    asked = (asked.join(F.broadcast(sizes), "part")
+             .select("part", every("blocks").alias("block"),
+                     F.pmod(F.xxhash64("query_id"), "query_blocks").alias("query_block"), "query_id", "query"))
+    group = ["part", "block", "query_block"]
 
     def compare(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -208,7 +215,7 @@ def nearest_neighbours(rows: DataFrame, queries_every: int = 100, k: int = NEIGH
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": score[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    pairs = (points.groupBy("part", "block").cogroup(asked.groupBy("part", "block"))
+    pairs = (points.groupBy(*group).cogroup(asked.groupBy(*group))
              .applyInPandas(compare, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (pairs.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
