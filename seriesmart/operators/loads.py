@@ -7,7 +7,7 @@ incoming rows and the stored keys; writing is left to :mod:`seriesmart.sinks`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.operators.ingest import (ARRIVAL_ORDER, KEY, classify_snapshots, dedupe_keep_first,
@@ -99,6 +99,36 @@ def full_history_extract(responses: DataFrame, registry: DataFrame) -> DataFrame
     return first_item_per_date(kept, ["window_no", "position"])
 
 
+def final_range_answers(responses: DataFrame, registry: DataFrame) -> DataFrame:
+    """``(series_id, window_no, http_status, body)`` of each registered series' final range attempts."""
+    ranges = responses.filter(F.col("request_kind") == "range")
+    final = (request_outcomes(ranges).join(registry.select("series_id"), "series_id", "left_semi")
+             .select(F.col("final_response_id").alias("response_id")))
+    return ranges.join(final, "response_id", "left_semi").select("series_id", "window_no", "http_status", "body")
+
+
+def answer_items(answers: DataFrame) -> DataFrame:
+    """Every item of range answers ``(series_id, window_no, http_status, body)``, classified."""
+    return payload_items(answers.select(
+        F.lit(None).cast("long").alias("response_id"), "series_id", F.lit("range").alias("request_kind"), "window_no",
+        F.lit(None).cast("int").alias("latest_n"), F.lit(None).cast("int").alias("attempt"), "http_status", "body",
+    )).select("series_id", "window_no", "position", "obs_date", "value", "reason")
+
+
+def window_outcomes(answers: DataFrame, items: DataFrame) -> DataFrame:
+    """The answers without bodies, with their valid ``points`` and their series' fate.
+
+    ``failed``: a window of the series did not end in status 200. ``landed``: none failed,
+    and together they hold a valid item.
+    """
+    points = items.groupBy("series_id", "window_no").agg(F.count_if(F.col("reason").isNull()).alias("points"))
+    series = Window.partitionBy("series_id")  # a window per ten years
+    return (answers.drop("body").join(points, ["series_id", "window_no"], "left")
+            .withColumn("points", F.coalesce("points", F.lit(0)).cast("long"))
+            .withColumn("failed", F.max(F.coalesce(F.col("http_status") != 200, F.lit(True))).over(series))
+            .withColumn("landed", ~F.col("failed") & (F.sum("points").over(series) > 0)))
+
+
 def extracted_latest(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Valid items of each registered series' successful latest-point request.
 
@@ -134,5 +164,6 @@ def failed_series(responses: DataFrame, kind: str) -> DataFrame:
 
 
 __all__ = ["new_observations", "rows_to_insert", "load_audit", "ignored_revisions",
-           "history_revisions", "full_history_extract", "extracted_latest",
+           "history_revisions", "full_history_extract", "final_range_answers",
+           "answer_items", "window_outcomes", "extracted_latest",
            "extraction_summary", "failed_series", "stored_keys"]

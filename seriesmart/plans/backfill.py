@@ -50,12 +50,14 @@ def backfill(landed: DataFrame, registry: DataFrame, out: str) -> dict[str, str]
 
     The constraint checks run before any write and refuse the whole load on a
     failure; the table is replaced by a new committed version, so a refused or
-    failed load leaves the former content in place.
+    failed load leaves the former content in place. Rows with a bad date or value are
+    set aside in the table ``quarantine`` first.
     """
     spark = landed.sparkSession
+    paths = {"by_year": f"{out}/history_by_year", "table": f"{out}/history", "quarantine": f"{out}/quarantine"}
+    replace_table(ingest.quarantined_history(landed), paths["quarantine"])
     quality.assert_constraints(history_constraints(ingest.loadable_history(landed)))
     enriched = enriched_history(landed, registry)
-    paths = {"by_year": f"{out}/history_by_year", "table": f"{out}/history"}
     write_year_partitioned(enriched, paths["by_year"])
     enriched_again = spark.read.schema(schemas.ENRICHED_HISTORY).parquet(paths["by_year"])
     replace_table(enriched_again.select(*schemas.ENRICHED_HISTORY.fieldNames()), paths["table"])

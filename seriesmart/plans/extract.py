@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart import schemas
 from seriesmart.operators import loads, marts, metrics, payloads, quality
 from seriesmart.plans.runs import RANGE_SCAN_FROM, RECORDED_RUN
 from seriesmart.session import new_work_dir
 from seriesmart.sinks.files import land_history_files, read_history_files
-from seriesmart.sinks.tables import read_current, replace_table, write_year_partitioned
-from seriesmart.sources import api
+from seriesmart.sinks.tables import read_current, replace_table
+from seriesmart.sources import api, fetch
 from seriesmart.sources.tables import Tables
-from seriesmart.operators.ingest import loadable_history
+from seriesmart.operators.ingest import first_item_per_date
 
 
 def request_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -47,10 +48,49 @@ def source_latest_scan(spark: SparkSession, root: str) -> DataFrame:
     return api.latest_scan(Tables(spark, root).api_responses, RECORDED_RUN.latest_n)
 
 
+def land_histories(answers: DataFrame, out: str) -> dict[str, str]:
+    """Land the histories that range answers ``(series_id, window_no, http_status, body)`` hold.
+
+    Writes one file per series whose windows all succeeded under ``files``; a failed or
+    empty series keeps its earlier file there. Returns the paths of ``files`` and of the
+    tables written for this run: ``items`` (each with the reason if it was set aside),
+    ``windows``, ``failed_series`` and ``history``, the rows landed.
+    """
+    spark = answers.sparkSession
+    paths = {name: f"{out}/{name}" for name in ("files", "items", "windows", "failed_series", "history")}
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        replace_table(rows, paths[name])
+        return read_current(spark, paths[name], rows.schema)
+
+    items = keep("items", loads.answer_items(answers))
+    windows = keep("windows", loads.window_outcomes(answers, items))
+    keep("failed_series", windows.filter("failed").select("series_id").distinct())
+    landed = items.filter("reason is null").join(windows.filter("landed").select("series_id").distinct(),
+                                                 "series_id", "left_semi")
+    history = keep("history", first_item_per_date(landed, ["window_no", "position"]))
+    land_history_files(history, paths["files"])
+    return paths
+
+
 def full_history_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Complete, de-duplicated history of every registered series whose windows all succeeded."""
+    """Land the history of every registered series whose windows all succeeded; returns its rows."""
     t = Tables(spark, root)
-    return loads.full_history_extract(t.api_responses, t.series_registry)
+    paths = land_histories(loads.final_range_answers(t.api_responses, t.series_registry),
+                           new_work_dir(spark, "extract"))
+    return read_current(spark, paths["history"])
+
+
+def fetch_full_history(spark: SparkSession, root: str) -> DataFrame:
+    """Ask for the full history of every registered series, land it and report each request.
+
+    The recorded refetch answers in place of the live service.
+    """
+    answers = fetch.recorded_answers(request_windows(spark, root), Tables(spark, root).refetch_responses)
+    paths = land_histories(answers, new_work_dir(spark, "fetch"))
+    return read_current(spark, paths["windows"]).select(
+        *fetch.REQUEST, fetch.query_text(F.col("date_from"), F.col("date_to")).alias("query_text"),
+        "attempts", "http_status", "points", "landed")
 
 
 def extraction_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -99,18 +139,12 @@ def rebuild(spark: SparkSession, responses: DataFrame, registry: DataFrame, out:
     Every stage reads what the previous one wrote, so a lost executor only
     repeats the stage it was in.  Returns the table roots and the check report.
     """
-    from seriesmart.plans.backfill import history_constraints
+    from seriesmart.plans.backfill import backfill
     from seriesmart.plans.history import build_marts, staging_layers
 
-    extracted = loads.full_history_extract(responses, registry)
-    land_history_files(extracted, f"{out}/landed")
-    landed = read_history_files(spark, f"{out}/landed")
-    loaded = loadable_history(landed)
-    quality.assert_constraints(history_constraints(loaded))
-    enriched = metrics.enrich_history(loaded, registry, RECORDED_RUN.window_rows)
-    write_year_partitioned(enriched, f"{out}/history_by_year")
-    replace_table(enriched, f"{out}/history")
-    history = read_current(spark, f"{out}/history")
+    files = land_histories(loads.final_range_answers(responses, registry), f"{out}/extract")["files"]
+    paths = backfill(read_history_files(spark, files), registry, out)
+    history = read_current(spark, paths["table"], schemas.ENRICHED_HISTORY)
     roots = build_marts(history.select("series_id", "obs_date", "value", "year"), registry,
                         f"{out}/marts")
     layers = {**staging_layers(history), **{n: read_current(spark, p) for n, p in roots.items()}}

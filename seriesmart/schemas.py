@@ -74,6 +74,10 @@ API_RESPONSES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Attempts of a full refetch, known by series, window and attempt.
+REFETCH_RESPONSES = T.StructType([f for f in API_RESPONSES if f.name not in ("response_id", "request_kind",
+                                                                             "window_no", "latest_n")])
+
 # Item of a landed history file: one element of the file's JSON array.
 LANDED_ITEM = T.StructType([
     T.StructField("data", T.StringType()),
@@ -87,4 +91,5 @@ TABLES = {
     "observations": OBSERVATIONS,
     "daily_snapshots": DAILY_SNAPSHOTS,
     "api_responses": API_RESPONSES,
+    "refetch_responses": REFETCH_RESPONSES,
 }

@@ -45,7 +45,7 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, column: str,
 
 
 class Tables:
-    """The project's six tables under one folder, read lazily with fixed schemas."""
+    """The stored tables under one folder, read lazily with fixed schemas."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
