@@ -120,6 +120,23 @@ def dedupe_keep_first(rows: DataFrame, order: list[str] = ARRIVAL_ORDER,
     return rows.groupBy(*KEY).agg(first).select(*KEY, *[F.col(f"first.{c}").alias(c) for c in keep])
 
 
+def value_vintages(rows: DataFrame, order: list[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The values each observation had, in order, and when each was first and last extracted.
+
+    Neighbouring arrivals of one value are a vintage; a value that returns after another
+    starts a new one. An observation arrives while it is among the latest points of its
+    series, so a window holds a few days of arrivals.
+    """
+    arrivals = Window.partitionBy(*KEY).orderBy(*order)
+    changed = F.when(F.lag("value").over(arrivals).eqNullSafe(F.col("value")), 0).otherwise(1)
+    numbered = rows.withColumn("changed", changed).withColumn(
+        "vintage_no", F.sum("changed").over(arrivals.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    place = F.struct(*order)
+    return numbered.groupBy(*KEY, "vintage_no").agg(
+        F.first("value").alias("value"), F.count("*").alias("arrivals"),
+        F.min_by("extracted_at", place).alias("first_seen"), F.max_by("extracted_at", place).alias("last_seen"))
+
+
 def stamp_ingestion(rows: DataFrame, run_ts) -> DataFrame:
     """Stamp rows with one load instant for the whole batch (zone-less timestamp)."""
     if run_ts is None:
