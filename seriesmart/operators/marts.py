@@ -177,6 +177,34 @@ def combine_history_with_daily(history: DataFrame, observations: DataFrame) -> D
     return hist.unionByName(daily)
 
 
+def monthly_mart_with_daily(history: DataFrame, observations: DataFrame, registry: DataFrame) -> DataFrame:
+    """The monthly mart over the history plus the daily-loaded rows it lacks."""
+    combined = combine_history_with_daily(history, observations)
+    return monthly_mart(label_indicators(combined.withColumn("year", F.year("obs_date")), registry))
+
+
+def groups_of(loaded: DataFrame, history: DataFrame, registry: DataFrame) -> DataFrame:
+    """The ``(indicator, frequency)`` groups in which daily-loaded rows count, as history lacks their key."""
+    return (loaded.join(history, ["series_id", "obs_date"], "left_anti").select("series_id").distinct()
+            .join(registry, "series_id").select(*MART_KEY).distinct())
+
+
+def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Monthly figures that differ between two monthly marts, with both marts' main columns.
+
+    ``change`` is 'added', 'removed' or 'changed'. A month also changes when only its
+    previous month did. Nulls equal one another.
+    """
+    key = ["year_month", *MART_KEY]
+    rest = [c for c in old.columns if c not in key]
+    sides = [m.select(*key, F.struct(*rest).alias(side)) for m, side in ((old, "old"), (new, "new"))]
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed"))
+    return (sides[0].join(sides[1], key, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+            .select(*key, change.alias("change"),
+                    *[F.col(f"{side}.{c}").alias(f"{side}_{c}")
+                      for c in ("avg_value", "n_obs", "mom_pct_change") for side in ("old", "new")]))
+
+
 def latest_value_per_series(combined: DataFrame, registry: DataFrame) -> DataFrame:
     """Latest observation of every registered series, with its indicator and origin."""
     last = F.max_by(F.struct("obs_date", "value", "origin"), F.col("obs_date")).alias("last")

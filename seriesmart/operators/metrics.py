@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmart.functions.dates import year_month
 from seriesmart.functions.numbers import pct_change_double
 
 DEFAULT_WINDOW_ROWS = 30
+PERCENT_UNITS = ("percent per day", "percent per month")
 
 
 def _by_series(partition: str = "series_id", order: str = "obs_date"):
@@ -70,3 +72,20 @@ def enrich_history(rows: DataFrame, registry: DataFrame,
                     pct_change_column().alias("pct_change"),
                     F.year("obs_date").cast("int").alias("year"),
                     *[c for c in extra if c not in ("frequency", "year")]))
+
+
+def accumulated_rates(history: DataFrame, registry: DataFrame) -> DataFrame:
+    """Growth factors of every series of percentages, per month and over twelve months.
+
+    A month's ``factor`` is the product of ``1 + value / 100`` over its observations, so
+    daily and monthly rates compare. ``factor_12m`` multiplies the month's factor with those
+    of the 11 calendar months before, and is null unless all twelve have observations.
+    """
+    rates = registry.filter(F.col("unit").isin(*PERCENT_UNITS)).select("series_id", "indicator")
+    month_no = (F.year("obs_date") * 12 + F.month("obs_date")).alias("month_no")
+    months = (history.groupBy("series_id", month_no, year_month(F.col("obs_date")).alias("year_month"))
+              .agg(F.count("*").alias("n_obs"), F.product(1 + F.col("value").cast("double") / 100).alias("factor")))
+    year = Window.partitionBy("series_id").orderBy("month_no").rangeBetween(-11, 0)  # one row per month
+    return months.join(rates, "series_id").select(
+        "series_id", "year_month", "indicator", "n_obs", "factor",
+        F.when(F.count("*").over(year) == 12, F.product("factor").over(year)).alias("factor_12m"))

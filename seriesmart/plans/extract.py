@@ -81,18 +81,52 @@ def full_history_extract(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, paths["history"])
 
 
+def _refetch(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    answers = fetch.recorded_answers(request_windows(spark, root), Tables(spark, root).refetch_responses)
+    return land_histories(answers, out)
+
+
 def fetch_full_history(spark: SparkSession, root: str) -> DataFrame:
     """Ask for the full history of every registered series, land it and report each request.
 
     The recorded refetch answers in place of the live service.
     """
-    answers = fetch.recorded_answers(request_windows(spark, root), Tables(spark, root).refetch_responses)
-    paths = land_histories(answers, new_work_dir(spark, "fetch"))
+    paths = _refetch(spark, root, new_work_dir(spark, "fetch"))
     return read_current(spark, paths["windows"]).select(
         *fetch.REQUEST, fetch.query_text(F.col("date_from"), F.col("date_to")).alias("query_text"),
         "attempts", "http_status", "points", "landed")
 
 
+def accumulated_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Growth factors of the refetched series of percentages."""
+    fetched = read_current(spark, _refetch(spark, root, new_work_dir(spark, "rates"))["history"])
+    return metrics.accumulated_rates(fetched, Tables(spark, root).series_registry)
+
+
+def replace_histories(stored: DataFrame, fetched: DataFrame, registry: DataFrame, out: str) -> DataFrame:
+    """Give the series of ``fetched`` their new history, rebuild the marts, return the monthly changes.
+
+    Series that weren't fetched keep their stored rows. The history at ``out`` is replaced whole.
+    """
+    from seriesmart.plans.history import build_marts
+
+    spark = stored.sparkSession
+    columns = schemas.SERIES_HISTORY.fieldNames()
+    kept = stored.join(fetched.select("series_id").distinct(), "series_id", "left_anti").select(*columns)
+    replace_table(kept.unionByName(fetched.withColumn("year", F.year("obs_date")).select(*columns)), f"{out}/history")
+    roots = build_marts(read_current(spark, f"{out}/history", schemas.SERIES_HISTORY), registry, f"{out}/marts")
+    before = marts.monthly_mart(marts.label_indicators(stored, registry))
+    return marts.mart_changes(before, read_current(spark, roots["monthly_mart"]))
+
+
+def mart_changes_after_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Which monthly figures a full refetch of the histories adds, removes or changes."""
+    t = Tables(spark, root)
+    work = new_work_dir(spark, "refetch")
+    fetched = read_current(spark, _refetch(spark, root, work)["history"])
+    return replace_histories(t.series_history, fetched, t.series_registry, f"{work}/replaced")
+
+
 def extraction_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return loads.extraction_summary(t.api_responses, t.series_registry)

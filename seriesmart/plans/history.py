@@ -124,9 +124,7 @@ def latest_value_per_series(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_mart_with_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    combined = _combined(t).select("series_id", "obs_date", "value",
-                                   F.year("obs_date").cast("int").alias("year"))
-    return marts.monthly_mart(marts.label_indicators(combined, t.series_registry))
+    return marts.monthly_mart_with_daily(t.series_history, t.observations, t.series_registry)
 
 
 def staging_layers(history: DataFrame) -> dict[str, DataFrame]:

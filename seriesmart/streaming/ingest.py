@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from seriesmart import schemas
 from seriesmart.operators import ingest, marts
-from seriesmart.session import new_work_dir
+from seriesmart.session import new_work_dir, stored
 from seriesmart.sinks import storage
-from seriesmart.sinks.tables import AppendOnlyTable, read_current, replace_table
+from seriesmart.sinks.tables import AppendOnlyTable, committed_versions, read_current, replace_table
 from seriesmart.sources.tables import Tables, table_path
 
 BATCH_AUDIT = T.StructType([
@@ -59,8 +59,11 @@ class StreamingLoad:
         self.table = AppendOnlyTable(spark, f"{work}/observations", observations)
         self.history = history
         self.registry = registry
+        self.versions: list[str] = []   # of the mart, written by this object
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.history is not None:
+            self.mart()   # the starting mart shows what was loaded before the batch
         rows = ingest.classify_snapshots(batch)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         # A fresh load id per attempt: a replay adds only what earlier attempts had not stored.
@@ -75,14 +78,34 @@ class StreamingLoad:
               rejected, now)], BATCH_AUDIT)
         audit.write.mode("overwrite").parquet(f"{self.work}/batch_audit/batch_id={batch_id}")
         if self.history is not None:
-            self.refresh_mart()
-
-    def refresh_mart(self) -> None:
-        """Rebuild the monthly mart over history plus the daily rows loaded so far."""
-        combined = marts.combine_history_with_daily(self.history, self.table.read())
-        combined = combined.withColumn("year", F.year("obs_date").cast("int"))
-        mart = marts.monthly_mart(marts.label_indicators(combined, self.registry))
-        replace_table(mart, f"{self.work}/monthly_mart")
+            self.refresh_mart(batch_id)
+
+    def mart(self) -> DataFrame:
+        """The monthly mart over history and daily rows; ``refreshed`` marks groups that batches touched."""
+        if not committed_versions(self.spark, f"{self.work}/monthly_mart"):
+            start = marts.monthly_mart_with_daily(self.history, self.table.read(), self.registry)
+            self.store_mart(start.withColumn("refreshed", F.lit(False)))
+        return read_current(self.spark, f"{self.work}/monthly_mart")
+
+    def store_mart(self, mart: DataFrame) -> None:
+        """Replace the mart. The version before stays for its readers, older ones of this run go."""
+        self.versions.append(replace_table(mart, f"{self.work}/monthly_mart"))
+        while len(self.versions) > 2:
+            storage.remove(self.spark, self.versions.pop(0))
+
+    def refresh_mart(self, batch_id: int) -> None:
+        """Recompute the groups that the batch's inserted rows belong to and carry the others over.
+
+        All attempts at a batch count, so a replay after a stop finds the same groups.
+        """
+        inserted = self.table.read_loads(self.table.loads(f"batch-{batch_id:08d}-"))
+        touched = stored(marts.groups_of(inserted, self.history, self.registry), "touched-groups")
+        if not touched.take(1):
+            return
+        members = self.registry.join(touched, marts.MART_KEY, "left_semi")
+        history, daily = (rows.join(members, "series_id", "left_semi") for rows in (self.history, self.table.read()))
+        fresh = marts.monthly_mart_with_daily(history, daily, members).withColumn("refreshed", F.lit(True))
+        self.store_mart(fresh.unionByName(self.mart().join(touched, marts.MART_KEY, "left_anti")))
 
     def audit(self) -> DataFrame:
         return self.spark.read.schema(BATCH_AUDIT).parquet(f"{self.work}/batch_audit")
@@ -107,16 +130,19 @@ def incremental_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     return load.table.read()
 
 
-def stream_refresh_marts(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly mart kept current while the daily extracts stream in."""
+def mart_refresh_affected_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly mart after streaming the daily extracts, with the groups that had to be recomputed marked."""
     t = Tables(spark, root)
     load = StreamingLoad(spark, new_work_dir(spark, "stream-marts"), observations=t.observations,
                          history=t.series_history, registry=t.series_registry)
     run_stream(spark, table_path(root, "daily_snapshots"), load)
-    if not storage.exists(spark, f"{load.work}/monthly_mart"):
-        load.refresh_mart()
-    return read_current(spark, f"{load.work}/monthly_mart")
+    return load.mart()
+
+
+def stream_refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly mart kept current while the daily extracts stream in."""
+    return mart_refresh_affected_groups(spark, root).drop("refreshed")
 
 
 __all__ = ["StreamingLoad", "run_stream", "snapshot_stream", "incremental_ingest_stream",
-           "stream_refresh_marts"]
+           "mart_refresh_affected_groups", "stream_refresh_marts"]
