@@ -1,116 +1,176 @@
-"""Passages that repeat across documents, found with content-defined chunks.
-
-A gear hash rolls over the bytes of a text and a chunk ends where the hash is the
-smallest within a window. Where chunks end depends on the nearby text alone, so a
-passage is cut alike in every document, whatever was inserted before it. Chunks are
-matched by digest, and runs of matched chunks make up the repeated passages.
+"""Passages that repeat across documents, found word by word.
+
+A passage repeats where ``min_words`` words in a row, a window, also stand in another
+document. To compare every window of every text would cost a row per word, so two steps
+are taken. First each text gives a few short word groups, its anchors: of the groups in a
+window the one with the smallest hash. Equal windows hold equal anchors, so a window whose
+anchors stand in one document alone can't repeat. The windows around the other anchors are
+then compared one by one, which gives passages their exact extent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WINDOW = 48         # a chunk ends at least once in so many bytes
-HASH_BYTES = 16     # bytes that the rolling hash sees
-MIN_WORDS = 36      # words in whole repeated chunks; a repeat of over 50 words holds at least that many
-_BLOCK = 1 << 20
-
-# One random 32-bit number per byte value; the fixed seed keeps digests comparable between runs.
-_GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 32, 256, np.uint32)
-
-
-def _gear(data: np.ndarray) -> np.ndarray:
-    """The hash at every byte: ``hash = (hash << 2) + gear[byte]`` in 32 bits, built by doubling."""
-    value, span = _GEAR[data], 1
-    while span < HASH_BYTES:
-        shifted = value.copy()
-        shifted[span:] += value[:-span] << np.uint32(2 * span)
-        value, span = shifted, 2 * span
-    return value
-
-
-def chunk_ends(data: bytes, window: int = WINDOW) -> np.ndarray:
-    """Where the chunks of ``data`` end, the end of the data included."""
-    ends = []
-    for start in range(0, len(data), _BLOCK):
-        low = max(0, start - HASH_BYTES - window)
-        part = np.frombuffer(data, np.uint8, min(len(data), start + _BLOCK + window) - low, low)
-        # The place breaks ties, so equal hashes keep one smallest.
-        key = (_gear(part).astype(np.uint64) << np.uint64(32)) | np.arange(len(part), 0, -1, dtype=np.uint64)
-        span = 1
-        while span < window:
-            step = min(span, window - span)
-            if len(key) <= step:
-                break
-            key = np.minimum(key[:-step], key[step:])
-            span += step
-        least = len(part) - (np.unique(key) & np.uint64(0xFFFFFFFF)).astype(np.int64) + low
-        ends.append(least[(least >= start) & (least < start + _BLOCK)] + 1)
-    return np.unique(np.concatenate([*ends, [len(data)]])) if data else np.zeros(0, np.int64)
-
-
-def _chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, places, digest)``: every different chunk of every text, and where it stands.
-
-    A line that fills a document is one row of it, so no digest gathers more rows than
-    there are documents. A place packs the first byte, the bytes and the words of a chunk
-    into one number: ``start << 16 | bytes << 8 | words``.
+MIN_WORDS = 51      # a repeat counts from so many words on
+_BLOCK = 1 << 16    # words hashed at a time, and about the rows of a batch
+
+# One random 64-bit number per byte value; the fixed seed keeps hashes equal on all machines.
+_BYTES = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 64, 256, np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+
+
+@lru_cache(maxsize=4)
+def _powers_to(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)), dtype=np.uint64)
+                 for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def _range_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of ``values[start:stop]`` for each pair, which doesn't depend on where the range stands."""
+    powers, inverses = _powers_to(1 << max(16, len(values).bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum(values * powers[:len(values)], dtype=np.uint64))
+    found = (sums[stops] - sums[starts]) * inverses[starts]
+    for factor in (0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD):
+        found = (found ^ (found >> np.uint64(32))) * np.uint64(factor)
+    return found ^ (found >> np.uint64(32))
+
+
+def split_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end and hash of every word of ``data``."""
+    codes = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff(codes > 32, prepend=False, append=False))
+    starts, stops = edges[::2], edges[1::2]
+    hashes = [np.zeros(0, np.uint64)]
+    for at in range(0, len(starts), _BLOCK):
+        some, ends = starts[at:at + _BLOCK], stops[at:at + _BLOCK]
+        hashes.append(_range_hashes(_BYTES[codes[some[0]:ends[-1]]], some - some[0], ends - some[0]))
+    return starts, stops, np.concatenate(hashes)
+
+
+def _groups(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every ``size`` words in a row."""
+    first = np.arange(max(0, len(words) - size + 1))
+    return _range_hashes(words, first, first + size)
+
+
+def anchors(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the anchors among hashed ``words``; every ``min_words`` words in a row hold one."""
+    size = _anchor_words(min_words)
+    groups, span = _groups(words, size), min_words - size + 1
+    if len(groups) < span:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    least = np.lib.stride_tricks.sliding_window_view(groups, span).argmin(axis=1)
+    places = np.unique(least + np.arange(len(least)))
+    return places, groups[places]
+
+
+def _anchor_words(min_words: int) -> int:
+    return max(1, min_words // 3)
+
+
+def _by_text(docs: DataFrame, fields: list[T.StructField], rows_of: Callable[..., list[pa.Array]]) -> DataFrame:
+    """``doc_id`` and ``fields`` for the rows that ``rows_of`` makes of the other columns of each row."""
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", *(f.name for f in fields)]
+        for part in parts:
+            made, count = [], 0
+            for at in range(part.num_rows):
+                columns = rows_of(*(column[at] for column in part.columns[1:]))
+                if len(columns[0]):
+                    made.append([pa.repeat(part.column(0)[at], len(columns[0])), *columns])
+                    count += len(columns[0])
+                if made and (count >= _BLOCK or at == part.num_rows - 1):
+                    yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*made)], names=names)
+                    made, count = [], 0
+            if made:
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*made)], names=names)
+
+    return docs.mapInArrow(batches, T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *fields]))
+
+
+def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, digest)``: every different anchor of every text."""
+    def rows_of(text: pa.Scalar) -> list[pa.Array]:
+        return [pa.array(np.unique(anchors(split_words((text.as_py() or "").encode())[2], min_words)[1]).view(np.int64))]
+
+    return _by_text(docs.select("doc_id", "text"), [T.StructField("digest", T.LongType())], rows_of)
+
+
+def _windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, places, digest)``: every different window around the ``shared`` anchors of a text, with its places.
+
+    A line that fills a document is a few rows of it, so no digest gathers more rows than
+    there are documents. A place is the number of the first word, its first byte and the
+    end of the last word.
     """
-    def batches(rows):
-        for batch in rows:
-            for at, text in enumerate(batch.column(1)):
-                data = (text.as_py() or "").encode()
-                if not data:
-                    continue
-                stops = chunk_ends(data)
-                starts = np.concatenate(([0], stops[:-1]))
-                spaces = np.frombuffer(data, np.uint8) <= 32
-                begun = np.concatenate(([0], np.cumsum(~spaces & np.concatenate(([True], spaces[:-1])))))
-                place = starts << 16 | (stops - starts) << 8 | (begun[stops] - begun[starts])
-                digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), stops.tolist())),
-                                      np.uint64, len(stops)).view(np.int64)
-                order = np.argsort(digests, kind="stable")
-                digests, first = np.unique(digests[order], return_index=True)
-                places = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(place[order]))
-                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column(0)[at], len(digests)), places,
-                                                  pa.array(digests)], names=["doc_id", "places", "digest"])
-
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
-                           T.StructField("places", T.ArrayType(T.LongType())), T.StructField("digest", T.LongType())])
-    return docs.select("doc_id", "text").mapInArrow(batches, schema)
+    def rows_of(text: pa.Scalar, shared: pa.Scalar) -> list[pa.Array]:
+        starts, stops, words = split_words((text.as_py() or "").encode())
+        at, digests = anchors(words, min_words)
+        at = at[np.isin(digests.view(np.int64), shared.values.to_numpy(zero_copy_only=False))]
+        count = max(0, len(words) - min_words + 1)
+        change = np.zeros(count + 1, np.int64)
+        np.add.at(change, np.maximum(0, at + _anchor_words(min_words) - min_words), 1)
+        np.add.at(change, np.minimum(count, at + 1), -1)
+        first = np.flatnonzero(np.cumsum(change[:count]))
+        digests = _range_hashes(words, first, first + min_words).view(np.int64)
+        order = np.argsort(digests, kind="stable")
+        digests, begins = np.unique(digests[order], return_index=True)
+        first = first[order]
+        place = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (first, starts[first], stops[first + min_words - 1])],
+                                           names=["word", "start", "stop"])
+        return [pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)), pa.int32()), place), pa.array(digests)]
+
+    place = T.StructType([T.StructField(name, T.IntegerType()) for name in ("word", "start", "stop")])
+    return _by_text(docs.select("doc_id", "text", "shared"),
+                    [T.StructField("places", T.ArrayType(place)), T.StructField("digest", T.LongType())], rows_of)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc_id, start, stop, n_words, first_doc_id, is_first)`` per repeated passage of ``docs(doc_id, text)``.
 
-    A passage counts when another document has it too. ``start`` and ``stop`` are byte
-    offsets of the whole chunks inside it, so a few words at either end may lie outside.
-    ``first_doc_id`` is the smallest id that has any of it; that document's own copy has
-    ``is_first`` and is the one to keep. Null and empty texts have none. Rows without an id
-    are left out, and rows that share an id count as one document.
+    A passage is a longest run of at least ``min_words`` words that one other document has
+    too; ``start`` and ``stop`` are its byte offsets. ``first_doc_id`` is the smallest id
+    that has those words, and that document's own copy has ``is_first`` and is the one to
+    keep. Where an earlier document has only a part of a longer repeat, that part is a
+    passage of its own, and neighbouring passages overlap by less than ``min_words`` words.
+    So every ``min_words`` repeated words are first in exactly one document. Words are
+    compared without the white space between them. Null and empty texts have no passages.
+    Rows without an id are left out, and rows that share an id count as one document.
     """
-    # One shuffle serves both uses of the chunks. For that both must read the same columns,
-    # hence the number of places among the sums.
-    chunks = _chunks(docs.filter("doc_id is not null")).repartition("digest")
-    repeated = (chunks.groupBy("digest")
+    docs = docs.filter("doc_id is not null").select("doc_id", "text")
+    # One shuffle serves both uses of the anchors, and one both uses of the windows. For that
+    # both must read the same columns, hence the number of places among the sums.
+    found = _anchors(docs, min_words).repartition("digest")
+    shared = (found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .filter("first < last").select("digest"))
+    shared = found.join(shared, "digest").groupBy("doc_id").agg(F.collect_set("digest").alias("shared"))
+    # The texts are the large side: they stream past the anchors and needn't be sorted.
+    windows = _windows(docs.join(shared.hint("shuffle_hash"), "doc_id"), min_words).repartition("digest")
+    repeated = (windows.groupBy("digest")
                 .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max(F.size("places")).alias("most"))
-                .filter("first_doc_id < last and most > 0").select("digest", "first_doc_id"))
-    start = F.shiftright("place", 16)
-    size = F.shiftright("place", 8).bitwiseAND(F.lit(255))
-    found = chunks.join(repeated, "digest").select("doc_id", "first_doc_id", F.explode_outer("places").alias("place")).select(
-        "doc_id", "first_doc_id", start.alias("start"), (start + size).alias("stop"),
-        F.col("place").bitwiseAND(F.lit(255)).alias("words")).dropDuplicates(["doc_id", "start", "stop"])
-    order = Window.partitionBy("doc_id").orderBy("start", "stop")
-    return (found.withColumn("begins", F.when(F.lag("stop").over(order) == F.col("start"), 0).otherwise(1))
+                .filter("first_doc_id < last and most > 0").select("digest", "first_doc_id", "last"))
+    # The first document's own copy is held against the last one that has it, all others against the first.
+    own = F.col("doc_id") == F.col("first_doc_id")
+    placed = windows.join(repeated, "digest").select(
+        "doc_id", "first_doc_id", F.when(own, F.col("last")).otherwise(F.col("first_doc_id")).alias("other"),
+        F.explode("places").alias("place")).select("doc_id", "first_doc_id", "other", "place.*")
+    order = Window.partitionBy("doc_id").orderBy("word", "start", "stop")
+    goes_on = (F.col("word") - F.lag("word").over(order) <= 1) & (F.lag("other").over(order) == F.col("other")) & (
+        F.lag("first_doc_id").over(order) == F.col("first_doc_id"))
+    return (placed.withColumn("begins", F.when(goes_on, 0).otherwise(1))
             .withColumn("run", F.sum("begins").over(order))
             .groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                 F.sum("words").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
-            .filter(F.col("n_words") >= min_words)
+            .agg(F.min("start").cast("long").alias("start"), F.max("stop").cast("long").alias("stop"),
+                 (F.max("word") - F.min("word") + min_words).cast("long").alias("n_words"),
+                 F.min("first_doc_id").alias("first_doc_id"))
             .select("doc_id", "start", "stop", "n_words", "first_doc_id",
                     (F.col("doc_id") == F.col("first_doc_id")).alias("is_first")))

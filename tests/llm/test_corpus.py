@@ -146,14 +146,27 @@ def test_passages_are_found_despite_insertions(spark, docs):
     assert sorted((r.doc_id, r.first_doc_id, r.is_first) for r in found) == [(1, 1, True), (2, 1, False)]
     texts = dict(rows)
     assert all(texts[r.doc_id].encode()[r.start:r.stop].decode() in shared for r in found)
-    data = (prose(8, 400_000)).encode()
-    ends = passages.chunk_ends(data)  # longer than one block
-    assert np.diff(ends, prepend=0).max() <= passages.WINDOW and ends[-1] == len(data)
-    moved = passages.chunk_ends(b"inserted " + data) - 9
-    assert len(set(ends) - set(moved)) < 5
+    data = prose(8, 400_000).encode()  # longer than one block
+    starts, stops, words = passages.split_words(data)
+    assert len(set(words.tolist())) == len(WORDS) and [data[a:b].decode() for a, b in zip(starts, stops)] == data.decode().split()
+    places, _ = passages.anchors(words)
+    assert np.diff(places, prepend=-1, append=len(words) - 16).max() <= passages.MIN_WORDS - 16
+    moved, _ = passages.anchors(passages.split_words(b"inserted " + data)[2])
+    assert len(set(places) - set(moved - 1)) < 5
     assert passages.repeated_passages(docs).count() > 0
 
 
+def test_first_document_of_a_passage_has_it_whole(spark):
+    copy = prose(50, 228).split()
+    rows = [(1000, " ".join(copy[90:120]) + " end"), (1001, " ".join(copy)), (1002, " ".join(copy)),
+            (2000, prose(51, 60)), (2001, f"{prose(51, 60)} {prose(52, 90)}"), (2002, f"{prose(51, 60)}\n{prose(52, 90)}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id, r.n_words) for r in found if r.doc_id < 2000} == {(1001, 1001, 228), (1002, 1001, 228)}
+    # What an earlier document has of a longer repeat is first there, the rest in the next one.
+    assert {(r.doc_id, r.first_doc_id, r.n_words) for r in found if r.doc_id >= 2000} == {
+        (2000, 2000, 60), (2001, 2000, 60), (2001, 2001, 140), (2002, 2000, 60), (2002, 2001, 140)}
+
+
 def test_shards_keep_rows_when_one_is_appended(spark, docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     before, after = sharding.assign_shards(many, 40).toPandas(), sharding.assign_shards(many, 41).toPandas()
