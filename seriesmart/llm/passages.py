@@ -148,8 +148,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
     # One shuffle serves both uses of the anchors, and one both uses of the windows. For that
-    # both must read the same columns, hence the number of places among the sums.
-    found = _anchors(docs, min_words).repartition("digest")
+    # both must read the same columns and rows, hence the filter, the number of places among
+    # the sums and the outer explode.
+    found = _anchors(docs, min_words).filter("doc_id is not null and digest is not null").repartition("digest")
     shared = (found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .filter("first < last").select("digest"))
     shared = found.join(shared, "digest").groupBy("doc_id").agg(F.collect_set("digest").alias("shared"))
@@ -162,7 +163,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     own = F.col("doc_id") == F.col("first_doc_id")
     placed = windows.join(repeated, "digest").select(
         "doc_id", "first_doc_id", F.when(own, F.col("last")).otherwise(F.col("first_doc_id")).alias("other"),
-        F.explode("places").alias("place")).select("doc_id", "first_doc_id", "other", "place.*")
+        F.explode_outer("places").alias("place")).select("doc_id", "first_doc_id", "other", "place.*")
     order = Window.partitionBy("doc_id").orderBy("word", "start", "stop")
     goes_on = (F.col("word") - F.lag("word").over(order) <= 1) & (F.lag("other").over(order) == F.col("other")) & (
         F.lag("first_doc_id").over(order) == F.col("first_doc_id"))
