@@ -109,8 +109,8 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, places, digest)``: every different window around the ``shared`` anchors of a text, with its places.
 
     A line that fills a document is a few rows of it, so no digest gathers more rows than
-    there are documents. A place is the number of the first word, its first byte and the
-    end of the last word.
+    there are documents. A place is the number of the first word, its first byte and
+    the bytes up to the end of its last word.
     """
     def rows_of(text: pa.Scalar, shared: pa.Scalar) -> list[pa.Array]:
         starts, stops, words = split_words((text.as_py() or "").encode())
@@ -125,11 +125,11 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
         order = np.argsort(digests, kind="stable")
         digests, begins = np.unique(digests[order], return_index=True)
         first = first[order]
-        place = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (first, starts[first], stops[first + min_words - 1])],
-                                           names=["word", "start", "stop"])
+        place = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (first, starts[first], stops[first + min_words - 1] - starts[first])],
+                                           names=["word", "start", "size"])
         return [pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)), pa.int32()), place), pa.array(digests)]
 
-    place = T.StructType([T.StructField(name, T.IntegerType()) for name in ("word", "start", "stop")])
+    place = T.StructType([T.StructField(name, T.IntegerType()) for name in ("word", "start", "size")])
     return _by_text(docs.select("doc_id", "text", "shared"),
                     [T.StructField("places", T.ArrayType(place)), T.StructField("digest", T.LongType())], rows_of)
 
@@ -160,18 +160,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max(F.size("places")).alias("most"))
                 .filter("first_doc_id < last and most > 0").select("digest", "first_doc_id", "last"))
     # The first document's own copy is held against the last one that has it, all others against the first.
+    # So the smaller of a row's two ids is the first, and needn't be shuffled too.
     own = F.col("doc_id") == F.col("first_doc_id")
     placed = windows.join(repeated, "digest").select(
-        "doc_id", "first_doc_id", F.when(own, F.col("last")).otherwise(F.col("first_doc_id")).alias("other"),
-        F.explode_outer("places").alias("place")).select("doc_id", "first_doc_id", "other", "place.*")
-    order = Window.partitionBy("doc_id").orderBy("word", "start", "stop")
-    goes_on = (F.col("word") - F.lag("word").over(order) <= 1) & (F.lag("other").over(order) == F.col("other")) & (
-        F.lag("first_doc_id").over(order) == F.col("first_doc_id"))
+        "doc_id", F.when(own, F.col("last")).otherwise(F.col("first_doc_id")).alias("other"),
+        F.explode_outer("places").alias("place")).select("doc_id", "other", "place.*")
+    order = Window.partitionBy("doc_id").orderBy("word", "start", "size")
+    goes_on = (F.col("word") - F.lag("word").over(order) <= 1) & (F.lag("other").over(order) == F.col("other"))
     return (placed.withColumn("begins", F.when(goes_on, 0).otherwise(1))
             .withColumn("run", F.sum("begins").over(order))
             .groupBy("doc_id", "run")
-            .agg(F.min("start").cast("long").alias("start"), F.max("stop").cast("long").alias("stop"),
+            .agg(F.min("start").cast("long").alias("start"), F.max(F.col("start") + F.col("size")).cast("long").alias("stop"),
                  (F.max("word") - F.min("word") + min_words).cast("long").alias("n_words"),
-                 F.min("first_doc_id").alias("first_doc_id"))
+                 F.least("doc_id", F.min("other")).alias("first_doc_id"))
             .select("doc_id", "start", "stop", "n_words", "first_doc_id",
                     (F.col("doc_id") == F.col("first_doc_id")).alias("is_first")))

@@ -167,6 +167,18 @@ def test_first_document_of_a_passage_has_it_whole(spark):
         (2000, 2000, 60), (2001, 2000, 60), (2001, 2001, 140), (2002, 2000, 60), (2002, 2001, 140)}
 
 
+def test_repeats_of_51_words_are_found_to_the_word(spark):
+    rows = []
+    for i in range(0, 400, 2):  # words of 3 letters, where white space takes much of a passage
+        drawn = random.Random(i)
+        own = [" ".join(f"{drawn.randrange(1000):03}" for _ in range(n)) for n in (40, 40, 40, 40, 51 - i % 4 // 2)]
+        rows += [(i, f"{own[0]} {own[4]} {own[1]}"), (i + 1, f"{own[2]} {own[4]} {own[3]}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id, r.n_words) for r in found} == {(i + k, i, 51) for i in range(0, 400, 4) for k in (0, 1)}
+    texts = dict(rows)
+    assert all(len(texts[r.doc_id][r.start:r.stop].split()) == 51 for r in found)
+
+
 def test_shards_keep_rows_when_one_is_appended(spark, docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     before, after = sharding.assign_shards(many, 40).toPandas(), sharding.assign_shards(many, 41).toPandas()
