@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmart.llm import (decontaminate, mixing, neighbours, passages, secret_scan, sharding, simhash, tokens,
-                            toxicity, wrappers)
+from seriesmart.llm import (byte_repeats, decontaminate, mixing, neighbours, passages, secret_scan, sharding, simhash,
+                            tokens, toxicity, wrappers)
 from seriesmart.sources.tables import table_path
 
 
@@ -61,3 +61,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     return mixing.mix_plan(_table(spark, root, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document already stands in earlier text, and the hash of what is left."""
+    return byte_repeats.repeats_report(_table(spark, root, "documents"))
