@@ -194,20 +194,29 @@ def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pieces_of(part: pa.RecordBatch) -> Iterator[list[pa.Array]]:
-    """``(doc_id, copy, anchor, piece, place, known)``; a piece that stands earlier in the batch is ``known`` to be repeated."""
+    """``(doc_id, copy, anchor, piece, place, known)`` for texts in order.
+
+    A piece that stands earlier in the batch is ``known`` to be repeated.
+    """
+    texts = list(zip(part["doc_id"].to_pylist(), part["copy"].to_pylist()))
+    same = np.cumsum([True, *(a != b for a, b in zip(texts, texts[1:]))])   # equal rows count as one text
     made, rows, count = [], [], 0
     for row, text in enumerate(part["text"], 1):
         made.append(pieces(text.as_py().encode()))
         rows.append(np.full(len(made[-1]), row - 1))
         count += len(made[-1])
         if count >= _ROWS or row == part.num_rows:
-            found, at = np.concatenate(made), pa.array(np.concatenate(rows))
+            found, at = np.concatenate(made), np.concatenate(rows)
+            place = _packed(found)
             order = np.lexsort((found[:, 1], found[:, 0]))
+            begins = np.append(True, (found[order[1:], :2] != found[order[:-1], :2]).any(axis=1))[:len(order)]
+            first = order[np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
             known = np.zeros(len(found), bool)
-            known[order[1:]] = (found[order[1:], :2] == found[order[:-1], :2]).all(axis=1)
+            known[order] = (same[at[order]] != same[at[first]]) | (place[order] != place[first])
             # Known pieces needn't meet their like, so they are spread.
             anchor = np.where(known, _mixed(found[:, 1].view(np.uint64) + np.arange(len(found), dtype=np.uint64)).view(np.int64), found[:, 0])
-            yield [part["doc_id"].take(at), part["copy"].take(at), *map(pa.array, (anchor, found[:, 1], _packed(found), known))]
+            taken = pa.array(at)
+            yield [part["doc_id"].take(taken), part["copy"].take(taken), *map(pa.array, (anchor, found[:, 1], place, known))]
             made, rows, count = [], [], 0
 
 
@@ -229,6 +238,8 @@ def _spans_of(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: pa.Table | None = None
 
     def spans(rows: pa.Table) -> pa.RecordBatch:
+        ids = list(zip(*(rows[name].to_pylist() for name in ("place", "copy", "anchor", "doc_id"))))
+        rows = rows.filter(pa.array([True, *(a != b for a, b in zip(ids, ids[1:]))]))   # equal rows count as one text
         first, last = repeated_windows(*(rows[name].to_pylist() for name in ("anchor", "before", "behind")))
         start, before, _ = _unpacked(rows["place"].to_numpy())
         core, some = start + before, np.flatnonzero(first >= 0)
@@ -276,14 +287,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     in the same text or stand in a document with a smaller id, whatever is removed there.
     ``removed`` lists the longest removed stretches as ``(start, stop)``, ``kept`` is the rest, which
     may break a character. Null texts count as empty. Different texts under one id count as
-    documents in the order of their text; equal ones count as one, and each row gets
+    documents in the order of their checksum; equal ones count as one, and each row gets
     its result. Rows without an id are taken as the first document. Other columns are left out.
     """
-    own = Window.partitionBy("doc_id").orderBy("text")
-    texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .withColumns({"copy": F.rank().over(own), "twin": F.row_number().over(own) > F.rank().over(own)}))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.crc32("text"))
     key = [texts.schema["doc_id"], texts.schema["copy"]]
-    found = _map(texts.filter("not twin"), _pieces_of, T.StructType([*key, *_long("anchor", "piece", "place"), T.StructField("known", T.BooleanType())]))
+    found = _map(texts.sortWithinPartitions("doc_id", "copy"), _pieces_of, T.StructType([*key, *_long("anchor", "piece", "place"), T.StructField("known", T.BooleanType())]))
     alike = Window.partitionBy("anchor")
     order = F.struct("doc_id", "copy", "place")
     start = F.shiftright("place", 16)
@@ -296,11 +305,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = stored(marks, "repeated-pieces")
     same = [F.col(f"texts.{c}").eqNullSafe(F.col(f"marks.{c}")) for c in ("doc_id", "copy")]
 
-    def with_marks(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    def with_marks(found: DataFrame, how: str) -> DataFrame:
         return texts.alias("texts").join(found.alias("marks").hint("shuffle_hash"), same, how).select("texts.*", *found.columns[2:])
 
     compared = marks.select("doc_id", "copy", "compared").filter(F.size("compared") > 0)
-    surroundings = _map(with_marks(texts.filter("not twin"), compared, "inner"), _surroundings_of, T.StructType(
+    surroundings = _map(with_marks(compared, "inner"), _surroundings_of, T.StructType(
         [*key, *_long("anchor", "place"), *(T.StructField(n, T.BinaryType()) for n in ("before", "behind"))]))
     partly = (surroundings.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "copy", "place")
               .mapInArrow(_spans_of, T.StructType([*key, *_long("start", "stop")])))
@@ -308,7 +317,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
              .unionByName(marks.select("doc_id", "copy", F.col("repeated").alias("spans")))
              .groupBy("doc_id", "copy").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     runs = T.ArrayType(T.StructType(_long("start", "stop")))
-    return _map(with_marks(texts, spans, "left"), _kept_of,
+    return _map(with_marks(spans, "left"), _kept_of,
                 T.StructType([key[0], *_long("n_bytes"), T.StructField("removed", runs), T.StructField("kept", T.BinaryType())]))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
 from seriesmart.llm import byte_repeats
 
@@ -11,7 +12,7 @@ from seriesmart.llm import byte_repeats
 def plain_report(rows: list[tuple]) -> dict[tuple, tuple]:
     """By looking up every window of every text."""
     seen, found = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0, row[1] or "")):
+    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0, zlib.crc32((row[1] or "").encode()))):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for start in range(len(data) - 99):
