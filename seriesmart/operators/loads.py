@@ -129,6 +129,32 @@ def window_outcomes(answers: DataFrame, items: DataFrame) -> DataFrame:
             .withColumn("landed", ~F.col("failed") & (F.sum("points").over(series) > 0)))
 
 
+def landed_history(items: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(series_id, obs_date, value)`` of the series whose ``windows`` all landed, a repeated date keeping its first item."""
+    landed = windows.filter("landed").select("series_id").distinct()
+    return first_item_per_date(items.filter("reason is null").join(landed, "series_id", "left_semi"), ["window_no", "position"])
+
+
+def latest_outcomes(answers: DataFrame, items: DataFrame) -> DataFrame:
+    """Answers to latest-point requests without bodies, with their valid ``points`` and ``last_date``; ``saved`` if any."""
+    found = items.filter("reason is null").groupBy("series_id").agg(F.count("*").alias("points"), F.max("obs_date").alias("last_date"))
+    return (answers.drop("body").join(found, "series_id", "left")
+            .withColumn("points", F.coalesce("points", F.lit(0)).cast("long")).withColumn("saved", F.col("points") > 0))
+
+
+def answered_observations(answers: DataFrame, items: DataFrame) -> DataFrame:
+    """``(series_id, obs_date, value, request_from, request_to)`` of series whose requests all succeeded.
+
+    Items dated outside the window asked for are left out. Of several items for one date, the
+    earliest by window and position counts.
+    """
+    landed = window_outcomes(answers, items).filter("landed").select("series_id", "window_no", "date_from", "date_to")
+    first = F.min_by(F.struct("value", "date_from", "date_to"), F.struct("window_no", "position")).alias("first")
+    answered = items.filter("reason is null").join(landed, ["series_id", "window_no"]).filter("obs_date between date_from and date_to")
+    return (answered.groupBy(*KEY).agg(first)
+            .select(*KEY, "first.value", F.col("first.date_from").alias("request_from"), F.col("first.date_to").alias("request_to")))
+
+
 def extracted_latest(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """Valid items of each registered series' successful latest-point request.
 
@@ -165,5 +191,5 @@ def failed_series(responses: DataFrame, kind: str) -> DataFrame:
 
 __all__ = ["new_observations", "rows_to_insert", "load_audit", "ignored_revisions",
            "history_revisions", "full_history_extract", "final_range_answers",
-           "answer_items", "window_outcomes", "extracted_latest",
+           "answer_items", "window_outcomes", "landed_history", "latest_outcomes", "answered_observations", "extracted_latest",
            "extraction_summary", "failed_series", "stored_keys"]

@@ -74,6 +74,18 @@ def enrich_history(rows: DataFrame, registry: DataFrame,
                     *[c for c in extra if c not in ("frequency", "year")]))
 
 
+def refreshed_metrics(rows: DataFrame, registry: DataFrame, rows_in_window: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
+    """The enriched rows whose metrics use a row marked ``fresh``, and these rows themselves.
+
+    That is the row after a fresh one, and in daily series as many as the average spans.
+    """
+    series = _by_series()
+    next_one, average = (F.max("fresh").over(series.rowsBetween(1 - span, 0)) for span in (2, rows_in_window))
+    return (enrich_history(rows, registry, rows_in_window)
+            .withColumn("used", F.when(F.col("moving_avg").isNotNull(), average).otherwise(next_one))
+            .filter("used").drop("used", "fresh"))
+
+
 def accumulated_rates(history: DataFrame, registry: DataFrame) -> DataFrame:
     """Growth factors of every series of percentages, per month and over twelve months.
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart import schemas
-from seriesmart.operators import loads, marts, metrics, payloads, quality
+from seriesmart.operators import comparisons, loads, marts, metrics, payloads, quality
 from seriesmart.plans.runs import RANGE_SCAN_FROM, RECORDED_RUN
-from seriesmart.session import new_work_dir
+from seriesmart.session import new_work_dir, stored
 from seriesmart.sinks.files import land_history_files, read_history_files
 from seriesmart.sinks.tables import read_current, replace_table
 from seriesmart.sources import api, fetch
 from seriesmart.sources.tables import Tables
-from seriesmart.operators.ingest import first_item_per_date
 
 
 def request_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +65,7 @@ def land_histories(answers: DataFrame, out: str) -> dict[str, str]:
     items = keep("items", loads.answer_items(answers))
     windows = keep("windows", loads.window_outcomes(answers, items))
     keep("failed_series", windows.filter("failed").select("series_id").distinct())
-    landed = items.filter("reason is null").join(windows.filter("landed").select("series_id").distinct(),
-                                                 "series_id", "left_semi")
-    history = keep("history", first_item_per_date(landed, ["window_no", "position"]))
+    history = keep("history", loads.landed_history(items, windows))
     land_history_files(history, paths["files"])
     return paths
 
@@ -81,9 +78,19 @@ def full_history_extract(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, paths["history"])
 
 
+def _refetch_answers(spark: SparkSession, root: str) -> DataFrame:
+    return fetch.recorded_answers(request_windows(spark, root), Tables(spark, root).refetch_responses)
+
+
 def _refetch(spark: SparkSession, root: str, out: str) -> dict[str, str]:
-    answers = fetch.recorded_answers(request_windows(spark, root), Tables(spark, root).refetch_responses)
-    return land_histories(answers, out)
+    return land_histories(_refetch_answers(spark, root), out)
+
+
+def refetched_history(spark: SparkSession, root: str) -> DataFrame:
+    """The observations that the recorded refetch lands, without writing the files."""
+    answers = _refetch_answers(spark, root)
+    items = stored(loads.answer_items(answers), "refetched-items")
+    return stored(loads.landed_history(items, loads.window_outcomes(answers, items)), "refetched-history")
 
 
 def fetch_full_history(spark: SparkSession, root: str) -> DataFrame:
@@ -99,10 +106,20 @@ def fetch_full_history(spark: SparkSession, root: str) -> DataFrame:
 
 def accumulated_rates(spark: SparkSession, root: str) -> DataFrame:
     """Growth factors of the refetched series of percentages."""
-    fetched = read_current(spark, _refetch(spark, root, new_work_dir(spark, "rates"))["history"])
+    fetched = refetched_history(spark, root)
     return metrics.accumulated_rates(fetched, Tables(spark, root).series_registry)
 
 
+def constant_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The refetched money series in today's prices."""
+    return comparisons.constant_prices(refetched_history(spark, root), Tables(spark, root).series_registry)
+
+
+def leading_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Which refetched series move before the exchange rate, Selic and IPCA do."""
+    return comparisons.leading_indicators(refetched_history(spark, root))
+
+
 def replace_histories(stored: DataFrame, fetched: DataFrame, registry: DataFrame, out: str) -> DataFrame:
     """Give the series of ``fetched`` their new history, rebuild the marts, return the monthly changes.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesmart.operators import ingest, marts, metrics, quality
+from seriesmart.operators import comparisons, ingest, marts, metrics, quality
 from seriesmart.plans.runs import RECORDED_RUN
 from seriesmart.session import new_work_dir
 from seriesmart.sinks.tables import read_current, replace_table
@@ -122,6 +122,13 @@ def latest_value_per_series(spark: SparkSession, root: str) -> DataFrame:
     return marts.latest_value_per_series(_combined(t), t.series_registry)
 
 
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months up to the run date that neither the history nor the daily loads cover."""
+    t = Tables(spark, root)
+    stored = t.series_history.select("series_id", "obs_date").union(t.observations.select("series_id", "obs_date"))
+    return comparisons.coverage_gaps(t.series_registry, stored, RECORDED_RUN.run_date)
+
+
 def monthly_mart_with_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return marts.monthly_mart_with_daily(t.series_history, t.observations, t.series_registry)

@@ -62,11 +62,12 @@ def request_windows(registry: DataFrame, as_of, years: int = WINDOW_YEARS) -> Da
     ``years`` calendar years (29 February becomes 28 February); the next one
     starts the day after.  Starts are folded one from the other, because each
     step's clamp to a month end carries into the next.  A series starting after
-    ``as_of`` gets no window.
+    ``as_of`` gets no window.  ``as_of`` can also be a column of ``registry``, for spans
+    that end on different days.
     """
-    as_of = _as_date(as_of)
     months = years * 12
-    span = registry.filter(F.col("start_date") <= as_of)
+    span = registry.select("series_id", "start_date", _as_date(as_of).alias("as_of")).filter("start_date <= as_of")
+    as_of = F.col("as_of")
     extra = (F.floor(F.months_between(as_of, F.col("start_date")) / months) + 1).cast("int")
     starts = F.aggregate(
         F.sequence(F.lit(1), extra),
@@ -74,11 +75,32 @@ def request_windows(registry: DataFrame, as_of, years: int = WINDOW_YEARS) -> Da
         lambda acc, _: F.concat(acc, F.array(F.date_add(F.add_months(F.element_at(acc, -1), months), 1))),
     )
     in_span = F.filter(starts, lambda s: s <= as_of)
-    return (span.select("series_id", F.posexplode(in_span).alias("window_no", "date_from"))
+    return (span.select("series_id", "as_of", F.posexplode(in_span).alias("window_no", "date_from"))
             .select("series_id", F.col("window_no").cast("int"), "date_from",
                     F.least(F.add_months("date_from", months), as_of).alias("date_to")))
 
 
+def missing_spans(registry: DataFrame, history: DataFrame, as_of) -> DataFrame:
+    """``(series_id, start_date, span_to)``: what lies before and after each series' stored dates.
+
+    A series without stored rows has one span, from its start to ``as_of``; a complete one has none.
+    """
+    stored = history.groupBy("series_id").agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
+    start, end = F.col("start_date"), _as_date(as_of)
+    spans = F.when(F.col("first").isNull(), F.array(F.struct(start.alias("start_date"), end.alias("span_to")))).otherwise(F.array(
+        F.struct(start.alias("start_date"), F.least(F.date_sub("first", 1), end).alias("span_to")),
+        F.struct(F.greatest(F.date_add("last", 1), start).alias("start_date"), end.alias("span_to"))))
+    return (registry.select("series_id", "start_date").join(stored, "series_id", "left")
+            .select("series_id", F.explode(spans).alias("span")).select("series_id", "span.*").filter("start_date <= span_to"))
+
+
+def missing_windows(registry: DataFrame, history: DataFrame, as_of, years: int = WINDOW_YEARS) -> DataFrame:
+    """Request windows over the :func:`missing_spans` alone, numbered through for each series."""
+    windows = request_windows(missing_spans(registry, history, as_of), F.col("span_to"), years)
+    order = Window.partitionBy("series_id").orderBy("date_from")   # a few windows a series
+    return windows.withColumn("window_no", (F.row_number().over(order) - 1).cast("int"))
+
+
 def _scan(responses: DataFrame, kind: str) -> DataFrame:
     return valid_items(responses.filter(F.col("request_kind") == kind))
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesmart import schemas
-from seriesmart.operators import ingest, marts
+from seriesmart.operators import ingest, marts, metrics
+from seriesmart.operators.ingest import KEY
 from seriesmart.session import new_work_dir, stored
 from seriesmart.sinks import storage
 from seriesmart.sinks.tables import AppendOnlyTable, committed_versions, read_current, replace_table
@@ -35,6 +36,16 @@ BATCH_AUDIT = T.StructType([
 ])
 
 
+METRICS = T.StructType([
+    T.StructField("series_id", T.LongType()),
+    T.StructField("obs_date", T.DateType()),
+    T.StructField("value", schemas.VALUE_TYPE),
+    T.StructField("is_new", T.BooleanType()),
+    T.StructField("moving_avg", T.DoubleType()),
+    T.StructField("pct_change", T.DoubleType()),
+])
+
+
 def snapshot_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily extract rows read as a stream with the fixed schema.
 
@@ -111,6 +122,50 @@ class StreamingLoad:
         return self.spark.read.schema(BATCH_AUDIT).parquet(f"{self.work}/batch_audit")
 
 
+class StreamingMetrics(StreamingLoad):
+    """The ingest stream, which after each batch recomputes the metrics that its new rows change.
+
+    Recomputed rows are stored by batch; all others keep the metrics they had. A late row
+    changes the next row's change and the averages it enters, at any age.
+    """
+
+    def __init__(self, spark: SparkSession, work: str, observations: DataFrame, history: DataFrame, registry: DataFrame):
+        super().__init__(spark, work, observations)
+        self.past = history
+        self.series = registry
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        self.refresh_metrics(batch_id)
+
+    def refresh_metrics(self, batch_id: int) -> None:
+        """Recompute around the rows that all attempts at the batch inserted, so a replay gives the same."""
+        past = self.past.select(*KEY)
+        fresh = self.table.read_loads(self.table.loads(f"batch-{batch_id:08d}-")).join(past, KEY, "left_anti").select(*KEY)
+        fresh = stored(fresh, "fresh-rows")
+        if not fresh.take(1):
+            return
+        touched = fresh.select("series_id").distinct()
+        history, daily, streamed = (rows.join(touched, "series_id", "left_semi") for rows in
+                                    (self.past, self.table.read(), self.table.read_loads(self.table.loads())))
+        mark = F.lit(True)
+        rows = (marts.combine_history_with_daily(history, daily)
+                .join(streamed.select(*KEY, mark.alias("streamed")).distinct(), KEY, "left")
+                .join(fresh.withColumn("fresh", mark), KEY, "left"))
+        is_new = (F.col("origin") == "daily") & F.col("streamed").isNotNull()
+        (metrics.refreshed_metrics(rows.withColumns({"is_new": is_new, "fresh": F.col("fresh").isNotNull()}), self.series)
+         .select(*KEY, "value", "is_new", "moving_avg", "pct_change")
+         .write.mode("overwrite").parquet(f"{self.work}/metrics/batch_id={batch_id}"))
+
+    def changed_metrics(self) -> DataFrame:
+        """Every row that the stream brought or whose metrics it changed, as last recomputed."""
+        if not storage.list_dirs(self.spark, f"{self.work}/metrics"):
+            return self.spark.createDataFrame([], METRICS)
+        rows = self.spark.read.schema(T.StructType([*METRICS, T.StructField("batch_id", T.LongType())])).parquet(f"{self.work}/metrics")
+        rest = [name for name in METRICS.names if name not in KEY]
+        return rows.groupBy(*KEY).agg(F.max_by(F.struct(*rest), "batch_id").alias("last")).select(*KEY, "last.*")
+
+
 def run_stream(spark: SparkSession, source: str, load: StreamingLoad,
                max_files_per_trigger: int | None = None) -> None:
     """Process everything available at ``source`` and stop (``availableNow`` trigger)."""
@@ -139,10 +194,18 @@ def mart_refresh_affected_groups(spark: SparkSession, root: str) -> DataFrame:
     return load.mart()
 
 
+def stream_metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The rows whose metrics the streamed daily extracts brought or changed."""
+    t = Tables(spark, root)
+    load = StreamingMetrics(spark, new_work_dir(spark, "stream-metrics"), t.observations, t.series_history, t.series_registry)
+    run_stream(spark, table_path(root, "daily_snapshots"), load)
+    return load.changed_metrics()
+
+
 def stream_refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     """The monthly mart kept current while the daily extracts stream in."""
     return mart_refresh_affected_groups(spark, root).drop("refreshed")
 
 
-__all__ = ["StreamingLoad", "run_stream", "snapshot_stream", "incremental_ingest_stream",
+__all__ = ["StreamingLoad", "StreamingMetrics", "stream_metrics_refresh", "run_stream", "snapshot_stream", "incremental_ingest_stream",
            "mart_refresh_affected_groups", "stream_refresh_marts"]
