@@ -25,9 +25,28 @@ REASON_BAD_VALUE = "bad_value"
 REASON_BAD_BODY = "bad_body"
 
 
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
+
 def body_items(body: Column) -> Column:
-    """The texts of the body's items; null when the body is not one whole JSON array."""
-    return F.when(body.rlike(r"^\s*\[(?s:.*)\]\s*$"), F.from_json(body, "array<string>", {"allowSingleQuotes": "false"}))
+    """The texts of the body's items; null when the body is not one whole JSON array.
+
+    The body is decoded with a zero after it: a second array, or anything else behind the first
+    one, then shows. Texts of strings come without their quotes, so one that looks like an
+    object is replaced by an empty string.
+    """
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", JSON_OPTIONS)
+    whole = (F.size(parts) == 2) & body.rlike(r"^\s*\[")
+    items = F.from_json(body, "array<string>", JSON_OPTIONS)
+    typed = F.from_json(body, "array<variant>", JSON_OPTIONS)   # null if an object repeats a key
+    as_text = F.coalesce(F.zip_with(items, typed, lambda text, item: F.when(F.schema_of_variant(item) == "STRING", '""').otherwise(text)), items)
+    return F.when(whole, F.when(body.rlike(r'"\s*\{'), as_text).otherwise(items))
+
+
+def parse_item(text: Column) -> Column:
+    """An item's text as a variant. Of a key that an object repeats, the last one counts."""
+    fields = F.from_json(text, "struct<data:variant,valor:variant>", JSON_OPTIONS)
+    return F.coalesce(F.try_parse_json(text), F.when(text.startswith("{"), F.to_variant_object(fields)))
 
 
 def item_is_object(item: Column) -> Column:

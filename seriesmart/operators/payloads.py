@@ -22,7 +22,7 @@ def payload_items(responses: DataFrame) -> DataFrame:
     exploded = decoded.select(*ITEM_KEYS, F.col("items").isNotNull().alias("is_array"),
                               F.posexplode_outer("items").alias("position", "item"))
     kept = (exploded.filter(~F.col("is_array") | F.col("position").isNotNull())
-            .withColumn("item", F.try_parse_json("item")))
+            .withColumn("item", P.parse_item(F.col("item"))))
     is_object = P.item_is_object(F.col("item"))
     obs_date = P.item_date(F.col("item"))
     value = P.item_value(F.col("item"))
