@@ -213,10 +213,10 @@ def _pieces_of(part: pa.RecordBatch) -> Iterator[list[pa.Array]]:
             first = order[np.maximum.accumulate(np.where(begins, np.arange(len(order)), 0))]
             known = np.zeros(len(found), bool)
             known[order] = (same[at[order]] != same[at[first]]) | (place[order] != place[first])
-            # Known pieces needn't meet their like, so they are spread.
-            anchor = np.where(known, _mixed(found[:, 1].view(np.uint64) + np.arange(len(found), dtype=np.uint64)).view(np.int64), found[:, 0])
+            # Known pieces needn't meet their like: small numbers spread them, and take less room than hashes.
+            found[known, 0], found[known, 1] = np.flatnonzero(known), 0
             taken = pa.array(at)
-            yield [part["doc_id"].take(taken), part["copy"].take(taken), *map(pa.array, (anchor, found[:, 1], place, known))]
+            yield [part["doc_id"].take(taken), part["copy"].take(taken), *map(pa.array, (found[:, 0], found[:, 1], place, known))]
             made, rows, count = [], [], 0
 
 
