@@ -20,6 +20,7 @@ LONG_COLUMNS = ["obs_date", "value", "indicator", "frequency", "year"]
 FACT_COLUMNS = ["obs_date", "indicator", "frequency", "value", "year", "month", "quarter",
                 "month_name", "year_month", "day_of_week"]
 MART_KEY = ["indicator", "frequency"]
+FIGURES = ["avg_value", "min_value", "max_value", "n_obs", "prev_avg_value", "mom_pct_change"]
 
 
 @dataclass(frozen=True)
@@ -103,17 +104,28 @@ def fact_indicators(long: DataFrame, dimension: DataFrame | None = None) -> Data
     return joined.select(*FACT_COLUMNS)
 
 
-def monthly_stats(rows: DataFrame, keys: list[str] = MART_KEY) -> DataFrame:
-    """Per month and ``keys``: exact mean, min and max rounded to 4 places, and row count.
+def monthly_sums(rows: DataFrame, keys: list[str] = MART_KEY) -> DataFrame:
+    """Per month and ``keys``: ``total``, ``n_obs``, ``lo`` and ``hi``, from which all statistics follow.
 
-    Sum, count, min and max aggregate partially before the shuffle, so a label
-    that merges many series is reduced on the map side.
+    They aggregate partially before the shuffle, so a label that merges many series is
+    reduced on the map side.
     """
-    grouped = (rows.withColumn("year_month", year_month(F.col("obs_date")))
-               .groupBy("year_month", *keys)
-               .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_obs"),
-                    F.min("value").alias("lo"), F.max("value").alias("hi")))
-    return grouped.select(
+    return (rows.withColumn("year_month", year_month(F.col("obs_date")))
+            .groupBy("year_month", *keys)
+            .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_obs"),
+                 F.min("value").alias("lo"), F.max("value").alias("hi")))
+
+
+def merged_sums(sums: DataFrame, keys: list[str] = MART_KEY) -> DataFrame:
+    """Monthly sums of separate sets of rows, put together."""
+    return sums.groupBy("year_month", *keys).agg(
+        F.sum("total").cast(sums.schema["total"].dataType).alias("total"), F.sum("n_obs").alias("n_obs"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
+def stats_of_sums(sums: DataFrame, keys: list[str] = MART_KEY) -> DataFrame:
+    """Exact mean, minimum and maximum rounded to 4 places, and row count."""
+    return sums.select(
         "year_month", *keys,
         mean_half_away(F.col("total"), F.col("n_obs")).cast(MEAN_TYPE).alias("avg_value"),
         F.round("lo", 4).cast(MEAN_TYPE).alias("min_value"),
@@ -121,6 +133,11 @@ def monthly_stats(rows: DataFrame, keys: list[str] = MART_KEY) -> DataFrame:
         F.col("n_obs").cast("bigint").alias("n_obs"))
 
 
+def monthly_stats(rows: DataFrame, keys: list[str] = MART_KEY) -> DataFrame:
+    """The statistics of each month and ``keys``."""
+    return stats_of_sums(monthly_sums(rows, keys), keys)
+
+
 def with_previous_month(stats: DataFrame, keys: list[str] = MART_KEY) -> DataFrame:
     """Add ``prev_avg_value`` (previous existing month, across gaps) and ``mom_pct_change``.
 
@@ -137,9 +154,12 @@ def with_previous_month(stats: DataFrame, keys: list[str] = MART_KEY) -> DataFra
 
 def monthly_mart(long: DataFrame) -> DataFrame:
     """The nine-column monthly mart per (year_month, indicator, frequency)."""
-    return with_previous_month(monthly_stats(long)).select(
-        "year_month", "indicator", "frequency", "avg_value", "min_value", "max_value", "n_obs",
-        "prev_avg_value", "mom_pct_change")
+    return mart_of_sums(monthly_sums(long))
+
+
+def mart_of_sums(sums: DataFrame) -> DataFrame:
+    """The monthly mart from its stored sums."""
+    return with_previous_month(stats_of_sums(sums)).select("year_month", *MART_KEY, *FIGURES)
 
 
 def series_monthly_mart(history: DataFrame) -> DataFrame:
@@ -183,12 +203,6 @@ def monthly_mart_with_daily(history: DataFrame, observations: DataFrame, registr
     return monthly_mart(label_indicators(combined.withColumn("year", F.year("obs_date")), registry))
 
 
-def groups_of(loaded: DataFrame, history: DataFrame, registry: DataFrame) -> DataFrame:
-    """The ``(indicator, frequency)`` groups in which daily-loaded rows count, as history lacks their key."""
-    return (loaded.join(history, ["series_id", "obs_date"], "left_anti").select("series_id").distinct()
-            .join(registry, "series_id").select(*MART_KEY).distinct())
-
-
 def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Monthly figures that differ between two monthly marts, with both marts' main columns.
 

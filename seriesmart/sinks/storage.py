@@ -24,12 +24,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller made itself."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

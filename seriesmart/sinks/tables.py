@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart import schemas
@@ -99,21 +99,26 @@ class AppendOnlyTable:
             return loaded
         return self.stored.select(*schemas.OBSERVATIONS.fieldNames()).unionByName(loaded)
 
-    def load(self, valid: DataFrame, run_ts, load_id: str | None = None,
+    def load(self, rows: DataFrame, run_ts, load_id: str | None = None,
              order: list[str] | None = None) -> dict:
         """Add the first arrival of every absent key; return the load's counts.
 
-        Only stored keys between the batch's first and last date are read. ``ignored`` is
-        what was not inserted, repeats within the load included.
+        Rows whose column ``valid`` is false are only counted, as ``rejected``. Only stored keys
+        between the batch's first and last date are read. ``ignored`` is what was valid but
+        not inserted, repeats within the load included. The inserted rows are counted while
+        they are written.
         """
         load_id = load_id or f"load-{uuid.uuid4().hex[:12]}"
         kwargs = {} if order is None else {"order": order}
-        incoming, first, last = valid.agg(F.count("*"), F.min("obs_date"), F.max("obs_date")).first()
+        valid = F.col("valid") if "valid" in rows.columns else F.lit(True)
+        day = F.when(valid, F.col("obs_date"))
+        incoming, rejected, first, last = rows.agg(F.count_if(valid), F.count_if(~valid), F.min(day), F.max(day)).first()
         target = self.read()
         if first is not None:
             target = target.filter(F.col("obs_date").between(F.lit(first), F.lit(last)))
-        (rows_to_insert(valid, target, run_ts, **kwargs).select(*schemas.OBSERVATIONS.fieldNames())
-         .write.parquet(f"{self.path}/load_id={load_id}"))
-        inserted = self.read_loads([load_id]).count()
+        written = Observation()
+        (rows_to_insert(rows.filter(valid), target, run_ts, **kwargs).select(*schemas.OBSERVATIONS.fieldNames())
+         .observe(written, F.count("*").alias("inserted")).write.parquet(f"{self.path}/load_id={load_id}"))
+        inserted = written.get["inserted"]
         return {"load_id": load_id, "incoming": incoming, "inserted": inserted,
-                "ignored": incoming - inserted}
+                "ignored": incoming - inserted, "rejected": rejected}

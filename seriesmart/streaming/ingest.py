@@ -22,7 +22,7 @@ from seriesmart.operators import ingest, marts, metrics
 from seriesmart.operators.ingest import KEY
 from seriesmart.session import new_work_dir, stored
 from seriesmart.sinks import storage
-from seriesmart.sinks.tables import AppendOnlyTable, committed_versions, read_current, replace_table
+from seriesmart.sinks.tables import AppendOnlyTable
 from seriesmart.sources.tables import Tables, table_path
 
 BATCH_AUDIT = T.StructType([
@@ -70,11 +70,10 @@ class StreamingLoad:
         self.table = AppendOnlyTable(spark, f"{work}/observations", observations)
         self.history = history
         self.registry = registry
-        self.versions: list[str] = []   # of the mart, written by this object
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.history is not None:
-            self.mart()   # the starting mart shows what was loaded before the batch
+            self.start_mart()   # with what was loaded before the batch
         rows = ingest.classify_snapshots(batch)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         # A fresh load id per attempt: a replay adds only what earlier attempts had not stored.
@@ -91,32 +90,35 @@ class StreamingLoad:
         if self.history is not None:
             self.refresh_mart(batch_id)
 
-    def mart(self) -> DataFrame:
-        """The monthly mart over history and daily rows; ``refreshed`` marks groups that batches touched."""
-        if not committed_versions(self.spark, f"{self.work}/monthly_mart"):
-            start = marts.monthly_mart_with_daily(self.history, self.table.read(), self.registry)
-            self.store_mart(start.withColumn("refreshed", F.lit(False)))
-        return read_current(self.spark, f"{self.work}/monthly_mart")
+    def sums(self, name: str, rows: DataFrame) -> None:
+        """Store the monthly sums of ``rows(series_id, obs_date, value)``, replacing an earlier attempt's."""
+        labelled = marts.label_indicators(rows.withColumn("year", F.year("obs_date")), self.registry)
+        marts.monthly_sums(labelled).write.mode("overwrite").parquet(f"{self.work}/monthly_sums/{name}")
 
-    def store_mart(self, mart: DataFrame) -> None:
-        """Replace the mart. The version before stays for its readers, older ones of this run go."""
-        self.versions.append(replace_table(mart, f"{self.work}/monthly_mart"))
-        while len(self.versions) > 2:
-            storage.remove(self.spark, self.versions.pop(0))
+    def start_mart(self) -> None:
+        """Sum up once what the history and the daily rows hold before the first batch."""
+        if not storage.exists(self.spark, f"{self.work}/monthly_sums/start/_SUCCESS"):
+            self.sums("start", marts.combine_history_with_daily(self.history, self.table.read()))
 
     def refresh_mart(self, batch_id: int) -> None:
-        """Recompute the groups that the batch's inserted rows belong to and carry the others over.
+        """Add the sums of the batch's inserted rows that the history lacks; its values aren't read again.
 
-        All attempts at a batch count, so a replay after a stop finds the same groups.
+        All attempts at a batch count, so a replay after a stop gives the same sums.
         """
         inserted = self.table.read_loads(self.table.loads(f"batch-{batch_id:08d}-"))
-        touched = stored(marts.groups_of(inserted, self.history, self.registry), "touched-groups")
-        if not touched.take(1):
-            return
-        members = self.registry.join(touched, marts.MART_KEY, "left_semi")
-        history, daily = (rows.join(members, "series_id", "left_semi") for rows in (self.history, self.table.read()))
-        fresh = marts.monthly_mart_with_daily(history, daily, members).withColumn("refreshed", F.lit(True))
-        self.store_mart(fresh.unionByName(self.mart().join(touched, marts.MART_KEY, "left_anti")))
+        self.sums(f"batch-{batch_id:08d}", inserted.join(self.history.select(*KEY), KEY, "left_anti"))
+
+    def mart(self) -> DataFrame:
+        """The monthly mart over history and daily rows; ``refreshed`` marks groups that batches touched."""
+        self.start_mart()
+        start = self.spark.read.parquet(f"{self.work}/monthly_sums/start")
+        if len(storage.list_dirs(self.spark, f"{self.work}/monthly_sums")) == 1:
+            return marts.mart_of_sums(start).withColumn("refreshed", F.lit(False))
+        added = self.spark.read.schema(start.schema).parquet(f"{self.work}/monthly_sums/batch-*")
+        touched = added.select(*marts.MART_KEY, F.lit(True).alias("touched")).distinct()
+        return (marts.mart_of_sums(marts.merged_sums(start.unionByName(added))).join(touched, marts.MART_KEY, "left")
+                .withColumn("refreshed", F.col("touched").isNotNull())
+                .select("year_month", *marts.MART_KEY, *marts.FIGURES, "refreshed"))
 
     def audit(self) -> DataFrame:
         return self.spark.read.schema(BATCH_AUDIT).parquet(f"{self.work}/batch_audit")
