@@ -10,6 +10,7 @@ votes, weighted by similarity, are calibrated to a probability.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from dataclasses import dataclass, field, replace
@@ -64,17 +65,22 @@ class _Terms(dict):
         return found
 
 
+def _digest(text: str | None) -> bytes:
+    return hashlib.blake2b((text or "").encode(), digest_size=16).digest()
+
+
 @dataclass
 class ExampleIndex:
     """Labelled examples as unit vectors in a block-max inverted index."""
 
-    ids: np.ndarray
+    ids: list
+    texts: list[bytes]                                   # digests, to tell examples with a given text
     labels: np.ndarray
     postings: dict[int, tuple[np.ndarray, np.ndarray]]   # term: example numbers in order, weights
     limits: dict[int, np.ndarray] = field(init=False)    # term: largest weight per block
 
     def __post_init__(self):
-        blocks = -(-len(self.ids) // BLOCK)
+        blocks = -(-len(self.labels) // BLOCK)
         self.limits = {}
         for term, (at, weight) in self.postings.items():
             limit = np.zeros(blocks)
@@ -118,25 +124,26 @@ class ToxicityModel:
         norm = np.sqrt(sum(w * w for w in weights.values()))
         return {t: w / norm for t, w in weights.items()}
 
-    def neighbours(self, counts: dict[int, int], doc_id) -> list[tuple[float, int]]:
-        """The nearest examples other than the document itself."""
+    def neighbours(self, counts: dict[int, int], text: str | None) -> list[tuple[float, int]]:
+        """The nearest examples with other texts, so that equal texts get equal scores."""
         key = frozenset(counts.items())
         if key not in self.seen:
             if len(self.seen) >= _CACHE // 20:
                 self.seen.clear()
             self.seen[key] = self.index.nearest(self.vector(counts), NEIGHBOURS + 1)
-        return [(score, i) for score, i in self.seen[key] if self.index.ids[i] != doc_id][:NEIGHBOURS]
+        own = _digest(text)
+        return [(score, i) for score, i in self.seen[key] if self.index.texts[i] != own][:NEIGHBOURS]
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """The toxic share among the neighbours, each weighted by its similarity."""
         return sum(score * self.index.labels[i] for score, i in near) / sum(score for score, _ in near)
 
-    def score(self, counts: dict[int, int], doc_id) -> tuple[float, list[int]]:
-        near = self.neighbours(counts, doc_id)
+    def score(self, counts: dict[int, int], text: str | None) -> tuple[float, list]:
+        near = self.neighbours(counts, text)
         if not near:
             return 0.0, []
         return (float(1 / (1 + np.exp(-self.slope * self.vote(near) - self.shift))),
-                [int(self.index.ids[i]) for _, i in near])
+                [self.index.ids[i] for _, i in near])
 
 
 def choose_terms(texts: list[str], labels: np.ndarray, limit: int = TERMS) -> list[str]:
@@ -219,7 +226,7 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Toxicit
     having, total = _document_counts(docs, vocabulary)
     terms = _Terms(vocabulary)
     counts = [terms.counts(row.text) for row in rows]
-    model = ToxicityModel(vocabulary, np.log((1 + total) / (1 + having)) + 1, ExampleIndex(toxic, toxic, {}))
+    model = ToxicityModel(vocabulary, np.log((1 + total) / (1 + having)) + 1, ExampleIndex([], [], toxic, {}))
 
     def strongest(i: int) -> int:
         return max(counts[i], key=lambda t: (counts[i][t] * model.idf[t], -t), default=len(vocabulary))
@@ -229,9 +236,9 @@ def fit(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Toxicit
     for number, i in enumerate(order):
         for term, weight in model.vector(counts[i]).items():
             lists.setdefault(term, []).append((number, weight))
-    model.index = ExampleIndex(np.array([rows[i].doc_id for i in order]), toxic[order],
+    model.index = ExampleIndex([rows[i].doc_id for i in order], [_digest(rows[i].text) for i in order], toxic[order],
                                {t: (np.array([n for n, _ in p]), np.array([w for _, w in p])) for t, p in lists.items()})
-    near = [model.neighbours(counts[i], rows[i].doc_id) for i in order]
+    near = [model.neighbours(counts[i], rows[i].text) for i in order]
     voted = [(model.vote(n), toxic[i]) for n, i in zip(near, order) if n]
     if voted:
         model.slope, model.shift = _calibrate(*map(np.array, zip(*voted)))
@@ -243,7 +250,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
     """``(doc_id, held_out, score, predicted, evidence)`` per row of ``docs(doc_id, text)``.
 
     ``score`` runs from 0 to 1, ``predicted`` is 1 from 0.5 on, and ``evidence`` lists the
-    ids of the examples that voted, nearest first. A document never votes on itself. A text
+    ids of the examples that voted, nearest first. Examples with a document's own text never vote on it. A text
     without telling terms, such as an empty or null one, is nearest to examples without them.
     Where there are no usable labels every score is 0.
     """
@@ -253,19 +260,18 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
         own = replace(model.value, seen={})  # what a task remembers goes with it
         terms = _Terms(own.vocabulary)
         for batch in rows:
-            scored = [own.score(terms.counts(text.as_py()), doc_id.as_py())
-                      for doc_id, text in zip(batch.column(0), batch.column(2))]
+            scored = [own.score(terms.counts(text), text) for text in (value.as_py() for value in batch.column(2))]
             scores = np.array([score for score, _ in scored])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(scores, pa.float64()),
                  pa.array((scores >= 0.5).astype(np.int32)),
-                 pa.array([ids for _, ids in scored], pa.list_(pa.int64()))],
+                 pa.array([ids for _, ids in scored], pa.list_(batch.schema.field(0).type))],
                 names=["doc_id", "held_out", "score", "predicted", "evidence"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            T.StructField("held_out", T.BooleanType()), T.StructField("score", T.DoubleType()),
                            T.StructField("predicted", T.IntegerType()),
-                           T.StructField("evidence", T.ArrayType(T.LongType()))])
+                           T.StructField("evidence", T.ArrayType(docs.schema["doc_id"].dataType))])
     held_out = F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out")
     return docs.select("doc_id", held_out, "text").mapInArrow(batches, schema)
 
@@ -273,14 +279,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
 def without_toxic(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score below 0.5."""
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, examples))
-    doc_id, text = docs.columns.index("doc_id"), docs.columns.index("text")
+    text = docs.columns.index("text")
 
     def batches(rows):
         own = replace(model.value, seen={})  # what a task remembers goes with it
         terms = _Terms(own.vocabulary)
         for batch in rows:
-            scores = [own.score(terms.counts(t.as_py()), i.as_py())[0]
-                      for i, t in zip(batch.column(doc_id), batch.column(text))]
+            scores = [own.score(terms.counts(t), t)[0] for t in (value.as_py() for value in batch.column(text))]
             yield batch.filter(pa.array([score < 0.5 for score in scores], pa.bool_()))
 
     return docs.mapInArrow(batches, docs.schema)

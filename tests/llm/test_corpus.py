@@ -259,6 +259,16 @@ def test_toxicity_on_held_out_rows_and_exact_neighbours(spark, docs, labels):
     assert {r.score for r in toxicity.toxicity_scores(docs, labels.limit(0)).collect()} == {0.0}
 
 
+def test_equal_texts_are_equally_toxic(spark):
+    """Also where some copies are labelled, and with ids that are texts."""
+    rows = [(f"doc-{i}", f"{prose(i % 90, 30)} {'grobnik' if i % 3 else ''}", int(i % 3 > 0)) for i in range(360)]  # a made-up insult
+    table = spark.createDataFrame(rows, "doc_id string, text string, toxic int")
+    scores = defaultdict(set)
+    for row in toxicity.toxicity_scores(table.drop("toxic"), table.drop("text").filter("hash(doc_id) % 2 = 0")).collect():
+        scores[rows[int(row.doc_id[4:])][1]].add(row.score)
+    assert len(scores) == 90 and all(len(found) == 1 for found in scores.values())
+
+
 def test_mix_meets_every_budget(docs, texts):
     rows = mixing.mix_plan(docs.dropDuplicates(["doc_id"])).toPandas()
     source = {r.doc_id: r.source for r in docs.collect()}
