@@ -13,10 +13,11 @@ import pytest
 
 from seriesmart import schemas
 from seriesmart.operators import comparisons, marts, metrics
-from seriesmart.plans import service
+from seriesmart.plans import extract, service
 from seriesmart.session import new_work_dir
 from seriesmart.sinks.tables import read_current
 from seriesmart.sources import api, fetch
+from seriesmart.sources.tables import Tables
 from seriesmart.streaming.ingest import StreamingMetrics, run_stream
 
 D = dt.date
@@ -75,6 +76,18 @@ def test_top_up_adds_what_is_missing_once(spark):
     assert again.filter("added").count() == 0 and again.count() == len(rows)
 
 
+def test_service_scan_equals_filtered_history(spark, sf0001):
+    """Over stored tables, read whole and in two parts."""
+    whole, *parts = (service.service_scan(spark, sf0001, date_from=a, date_to=b).collect() for a, b in
+                     (("2008-01-01", "2019-12-31"), ("2008-01-01", "2013-05-05"), ("2013-05-06", "2019-12-31")))
+    chosen = {r.series_id: r.start_date for r in Tables(spark, sf0001).series_registry.filter("unit = 'currency per USD'").collect()}
+    expected = {(r.series_id, r.obs_date, r.value) for r in extract.refetched_history(spark, sf0001).collect()
+                if r.series_id in chosen and max(chosen[r.series_id], D(2008, 1, 1)) <= r.obs_date <= D(2019, 12, 31)}
+    assert expected and len(whole) == len(expected)
+    assert {tuple(r)[:3] for r in whole} == expected == {tuple(r)[:3] for part in parts for r in part}
+    assert all(r.request_from <= r.obs_date <= r.request_to for r in whole)
+
+
 def test_constant_prices(spark):
     series = registry(spark, [(5, "monthly", D(2020, 1, 1), "currency millions"), (433, "monthly", D(2020, 1, 1), "percent per month"),
                               (6, "daily", D(2020, 1, 1), "index points")])
