@@ -1,11 +1,12 @@
-"""Passages that repeat across documents, found word by word.
+"""Passages that repeat across documents, found by content-defined chunks and exact to the word.
 
 A passage repeats where ``min_words`` words in a row, a window, also stand in another
 document. To compare every window of every text would cost a row per word, so two steps
-are taken. First each text gives a few short word groups, its anchors: of the groups in a
-window the one with the smallest hash. Equal windows hold equal anchors, so a window whose
-anchors stand in one document alone can't repeat. The windows around the other anchors are
-then compared one by one, which gives passages their exact extent.
+are taken. First a gear hash rolls over the words of each text and cuts it where the hash is
+smallest among its neighbours. Cuts depend on the nearest words alone, so an insertion moves
+none but those beside it, and equal windows hold equal chunks. A window with a chunk that
+no other document has can't repeat. The other windows are then compared one by one, which
+gives passages their exact extent.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MIN_WORDS = 51      # a repeat counts from so many words on
+CROWDED = 1000      # windows of chunks that more documents have are dealt over several tasks,
+SHARES = 64         # over so many
 _BLOCK = 1 << 16    # words hashed at a time, and about the rows of a batch
 
 # One random 64-bit number per byte value; the fixed seed keeps hashes equal on all machines.
@@ -56,25 +59,40 @@ def split_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, stops, np.concatenate(hashes)
 
 
-def _groups(words: np.ndarray, size: int) -> np.ndarray:
-    """The hash of every ``size`` words in a row."""
-    first = np.arange(max(0, len(words) - size + 1))
-    return _range_hashes(words, first, first + size)
+def _gear(min_words: int) -> tuple[int, int]:
+    """Words that the rolling hash remembers, and hashes among which a cut has the smallest.
 
+    The hashes that depend on nothing outside ``min_words`` words fill two such stretches, so
+    those words hold two cuts at least, and with them a whole chunk.
+    """
+    memory = next(size for size in (16, 8, 4, 2, 1) if size <= max(1, min_words // 3))
+    return memory, (min_words - memory + 1) // 2
 
-def anchors(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors among hashed ``words``; every ``min_words`` words in a row hold one."""
-    size = _anchor_words(min_words)
-    groups, span = _groups(words, size), min_words - size + 1
-    if len(groups) < span:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    least = np.lib.stride_tricks.sliding_window_view(groups, span).argmin(axis=1)
-    places = np.unique(least + np.arange(len(least)))
-    return places, groups[places]
 
+def chunks(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digests of the chunks of hashed ``words``, and the first and the next chunk after those of each window.
 
-def _anchor_words(min_words: int) -> int:
-    return max(1, min_words // 3)
+    A digest also covers the words by which the chunk's first cut was found, so that
+    even a chunk of one word is telling.
+    """
+    memory, span = _gear(min_words)
+    if len(words) < min_words:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    count = len(words) - memory + 1
+    rolled = np.zeros(count, np.uint64)
+    for age in range(memory):  # each further word shifts the older ones, until they drop out
+        rolled += words[memory - 1 - age:][:count] << np.uint64(64 // memory * age)
+    least = np.lib.stride_tricks.sliding_window_view(rolled, span).argmin(axis=1)
+    cuts, cut = np.unique(least + np.arange(len(least)), return_inverse=True)
+    windows = len(words) - min_words + 1
+    return _range_hashes(words, cuts[:-1], cuts[1:] + memory), cut[:windows], cut[len(cut) - windows:]
+
+
+def _all_in(digests: np.ndarray, first: np.ndarray, after: np.ndarray, known: pa.Scalar) -> np.ndarray:
+    """Whether all chunks of each window are ``known``."""
+    lacking = np.cumsum(~np.isin(digests.view(np.int64), known.values.to_numpy(zero_copy_only=False)))
+    lacking = np.append(0, lacking)
+    return lacking[after] == lacking[first]
 
 
 def _by_text(docs: DataFrame, fields: list[T.StructField], rows_of: Callable[..., list[pa.Array]]) -> DataFrame:
@@ -97,41 +115,38 @@ def _by_text(docs: DataFrame, fields: list[T.StructField], rows_of: Callable[...
     return docs.mapInArrow(batches, T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *fields]))
 
 
-def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc_id, digest)``: every different anchor of every text."""
+def _chunks(docs: DataFrame, min_words: int) -> DataFrame:
+    """``(doc_id, digest)``: every different chunk of every text."""
     def rows_of(text: pa.Scalar) -> list[pa.Array]:
-        return [pa.array(np.unique(anchors(split_words((text.as_py() or "").encode())[2], min_words)[1]).view(np.int64))]
+        return [pa.array(np.unique(chunks(split_words((text.as_py() or "").encode())[2], min_words)[0]).view(np.int64))]
 
     return _by_text(docs.select("doc_id", "text"), [T.StructField("digest", T.LongType())], rows_of)
 
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc_id, places, digest)``: every different window around the ``shared`` anchors of a text, with its places.
+    """``(doc_id, places, digest, crowded)``: every different window of ``shared`` chunks of a text, with its places.
 
     A line that fills a document is a few rows of it, so no digest gathers more rows than
     there are documents. A place is the number of the first word, its first byte and
-    the bytes up to the end of its last word.
+    the bytes up to the end of its last word. A window is crowded if all its chunks are.
     """
-    def rows_of(text: pa.Scalar, shared: pa.Scalar) -> list[pa.Array]:
+    def rows_of(text: pa.Scalar, shared: pa.Scalar, crowded: pa.Scalar) -> list[pa.Array]:
         starts, stops, words = split_words((text.as_py() or "").encode())
-        at, digests = anchors(words, min_words)
-        at = at[np.isin(digests.view(np.int64), shared.values.to_numpy(zero_copy_only=False))]
-        count = max(0, len(words) - min_words + 1)
-        change = np.zeros(count + 1, np.int64)
-        np.add.at(change, np.maximum(0, at + _anchor_words(min_words) - min_words), 1)
-        np.add.at(change, np.minimum(count, at + 1), -1)
-        first = np.flatnonzero(np.cumsum(change[:count]))
+        found = chunks(words, min_words)
+        first = np.flatnonzero(_all_in(*found, shared))
+        many = _all_in(*found, crowded)[first]
         digests = _range_hashes(words, first, first + min_words).view(np.int64)
         order = np.argsort(digests, kind="stable")
         digests, begins = np.unique(digests[order], return_index=True)
-        first = first[order]
+        first, many = first[order], many[order][begins]
         place = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (first, starts[first], stops[first + min_words - 1] - starts[first])],
                                            names=["word", "start", "size"])
-        return [pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)), pa.int32()), place), pa.array(digests)]
+        return [pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)), pa.int32()), place), pa.array(digests), pa.array(many)]
 
     place = T.StructType([T.StructField(name, T.IntegerType()) for name in ("word", "start", "size")])
-    return _by_text(docs.select("doc_id", "text", "shared"),
-                    [T.StructField("places", T.ArrayType(place)), T.StructField("digest", T.LongType())], rows_of)
+    return _by_text(docs.select("doc_id", "text", "shared", "crowded"),
+                    [T.StructField("places", T.ArrayType(place)), T.StructField("digest", T.LongType()),
+                     T.StructField("crowded", T.BooleanType())], rows_of)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -145,24 +160,38 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     So every ``min_words`` repeated words are first in exactly one document. Words are
     compared without the white space between them. Null and empty texts have no passages.
     Rows without an id are left out, and rows that share an id count as one document.
+    ``min_words`` is 2 at least.
     """
+    if min_words < 2:
+        raise ValueError("a passage has two words at least")
     docs = docs.filter("doc_id is not null").select("doc_id", "text")
-    # One shuffle serves both uses of the anchors, and one both uses of the windows. For that
-    # both must read the same columns and rows, hence the filter, the number of places among
-    # the sums and the outer explode.
-    found = _anchors(docs, min_words).filter("doc_id is not null and digest is not null").repartition("digest")
-    shared = (found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("digest"))
-    shared = found.join(shared, "digest").groupBy("doc_id").agg(F.collect_set("digest").alias("shared"))
-    # The texts are the large side: they stream past the anchors and needn't be sorted.
-    windows = _windows(docs.join(shared.hint("shuffle_hash"), "doc_id"), min_words).repartition("digest")
-    repeated = (windows.groupBy("digest")
-                .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max(F.size("places")).alias("most"))
-                .filter("first_doc_id < last and most > 0").select("digest", "first_doc_id", "last"))
+    # Chunks are cut once to count them and once to join: so Spark can sum up and split frequent ones.
+    found = _chunks(docs, min_words)
+    shared = (found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
+              .filter("first < last").select("digest", (F.col("rows") > CROWDED).alias("crowded")))
+    shared = found.join(shared, "digest").groupBy("doc_id").agg(
+        F.collect_set("digest").alias("shared"), F.collect_set(F.when(F.col("crowded"), F.col("digest"))).alias("crowded"))
+    # The texts are the large side: they stream past the chunks and needn't be sorted.
+    # One shuffle serves both uses of the windows. For that both must read the same columns
+    # and rows, hence the number of places among the sums and the outer explode. Windows that
+    # very many documents may have are dealt over several tasks, and their sums merged.
+    share = F.when(F.col("crowded"), F.pmod(F.hash("doc_id"), F.lit(SHARES)) + 1).otherwise(0)
+    windows = (_windows(docs.join(shared.hint("shuffle_hash"), "doc_id"), min_words)
+               .select("doc_id", "places", "digest", share.alias("share")).repartition("digest", "share"))
+    ends = [F.min("first_doc_id").alias("first_doc_id"), F.max("last").alias("last")]
+    parts = (windows.groupBy("digest", "share")
+             .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max(F.size("places")).alias("most"))
+             .filter("most > 0").drop("most"))
+    merged = (parts.filter("share > 0").groupBy("digest").agg(*ends, F.collect_set("share").alias("shares"))
+              .select("digest", F.explode("shares").alias("share"), F.struct("first_doc_id", "last").alias("merged")))
+    own_part = F.struct("first_doc_id", "last")
+    repeated = (parts.join(merged, ["digest", "share"], "left")
+                .select("digest", "share", F.coalesce("merged", own_part).alias("ends")).select("digest", "share", "ends.*")
+                .filter("first_doc_id < last"))
     # The first document's own copy is held against the last one that has it, all others against the first.
     # So the smaller of a row's two ids is the first, and needn't be shuffled too.
     own = F.col("doc_id") == F.col("first_doc_id")
-    placed = windows.join(repeated, "digest").select(
+    placed = windows.join(repeated, ["digest", "share"]).select(
         "doc_id", F.when(own, F.col("last")).otherwise(F.col("first_doc_id")).alias("other"),
         F.explode_outer("places").alias("place")).select("doc_id", "other", "place.*")
     order = Window.partitionBy("doc_id").orderBy("word", "start", "size")

@@ -149,10 +149,10 @@ def test_passages_are_found_despite_insertions(spark, docs):
     data = prose(8, 400_000).encode()  # longer than one block
     starts, stops, words = passages.split_words(data)
     assert len(set(words.tolist())) == len(WORDS) and [data[a:b].decode() for a, b in zip(starts, stops)] == data.decode().split()
-    places, _ = passages.anchors(words)
-    assert np.diff(places, prepend=-1, append=len(words) - 16).max() <= passages.MIN_WORDS - 16
-    moved, _ = passages.anchors(passages.split_words(b"inserted " + data)[2])
-    assert len(set(places) - set(moved - 1)) < 5
+    digests, first, after = passages.chunks(words)
+    assert (after > first).all() and len(first) == len(words) - 50
+    moved, _, _ = passages.chunks(passages.split_words(b"inserted " + data)[2])
+    assert len(set(digests) - set(moved)) < 5
     assert passages.repeated_passages(docs).count() > 0
 
 
@@ -179,6 +179,26 @@ def test_repeats_of_51_words_are_found_to_the_word(spark):
     assert all(len(texts[r.doc_id][r.start:r.stop].split()) == 51 for r in found)
 
 
+@pytest.mark.parametrize("min_words, crowded", [(2, 1000), (5, 2), (9, 1000), (51, 3)])
+def test_passages_cover_what_a_search_of_all_windows_finds(spark, monkeypatch, min_words, crowded):
+    monkeypatch.setattr(passages, "CROWDED", crowded)
+    drawn = random.Random(min_words)
+    shared = [drawn.choices("abcdefgh", k=drawn.randrange(min_words - 1, 3 * min_words)) for _ in range(6)] + [["in"] * 2 * min_words]
+    texts = {i: [w for _ in range(4) for w in drawn.choices(WORDS, k=drawn.randrange(12)) + drawn.choice(shared)] for i in range(40)}
+    holders = defaultdict(set)
+    for i, words in texts.items():
+        for at in range(len(words) - min_words + 1):
+            holders[tuple(words[at:at + min_words])].add(i)
+    expected = {(i, at, min(having)) for i, words in texts.items() for at in range(len(words) - min_words + 1)
+                if len(having := holders[tuple(words[at:at + min_words])]) > 1}
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    found = set()
+    for r in passages.repeated_passages(rows, min_words).collect():
+        begin = len(" ".join(texts[r.doc_id]).encode()[:r.start].split())
+        found |= {(r.doc_id, begin + k, r.first_doc_id) for k in range(r.n_words - min_words + 1)}
+    assert found == expected
+
+
 def test_shards_keep_rows_when_one_is_appended(spark, docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     before, after = sharding.assign_shards(many, 40).toPandas(), sharding.assign_shards(many, 41).toPandas()
