@@ -89,8 +89,8 @@ def chunks(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, n
 
 
 def _all_in(digests: np.ndarray, first: np.ndarray, after: np.ndarray, known: pa.Scalar) -> np.ndarray:
-    """Whether all chunks of each window are ``known``."""
-    lacking = np.cumsum(~np.isin(digests.view(np.int64), known.values.to_numpy(zero_copy_only=False)))
+    """Whether all chunks of each window are ``known``, by the upper halves of their digests."""
+    lacking = np.cumsum(~np.isin(digests.view(np.int64) >> 32, known.values.to_numpy(zero_copy_only=False)))
     lacking = np.append(0, lacking)
     return lacking[after] == lacking[first]
 
@@ -127,8 +127,8 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     """``(doc_id, places, digest, crowded)``: every different window of ``shared`` chunks of a text, with its places.
 
     A line that fills a document is a few rows of it, so no digest gathers more rows than
-    there are documents. A place is the number of the first word, its first byte and
-    the bytes up to the end of its last word. A window is crowded if all its chunks are.
+    there are documents. A place is the number of the first word and its first byte, in one
+    number to keep the shuffle small, and the bytes up to the end of the last word. A window is crowded if all its chunks are.
     """
     def rows_of(text: pa.Scalar, shared: pa.Scalar, crowded: pa.Scalar) -> list[pa.Array]:
         starts, stops, words = split_words((text.as_py() or "").encode())
@@ -139,11 +139,11 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
         order = np.argsort(digests, kind="stable")
         digests, begins = np.unique(digests[order], return_index=True)
         first, many = first[order], many[order][begins]
-        place = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in (first, starts[first], stops[first + min_words - 1] - starts[first])],
-                                           names=["word", "start", "size"])
+        size = stops[first + min_words - 1] - starts[first]
+        place = pa.StructArray.from_arrays([pa.array(first << 32 | starts[first]), pa.array(size.astype(np.int32))], names=["at", "size"])
         return [pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)), pa.int32()), place), pa.array(digests), pa.array(many)]
 
-    place = T.StructType([T.StructField(name, T.IntegerType()) for name in ("word", "start", "size")])
+    place = T.StructType([T.StructField("at", T.LongType()), T.StructField("size", T.IntegerType())])
     return _by_text(docs.select("doc_id", "text", "shared", "crowded"),
                     [T.StructField("places", T.ArrayType(place)), T.StructField("digest", T.LongType()),
                      T.StructField("crowded", T.BooleanType())], rows_of)
@@ -169,20 +169,23 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = _chunks(docs, min_words)
     shared = (found.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("rows"))
               .filter("first < last").select("digest", (F.col("rows") > CROWDED).alias("crowded")))
+    # Half a digest is enough to tell the chunks of one text apart.
+    half = F.shiftright("digest", 32).cast("int")
     shared = found.join(shared, "digest").groupBy("doc_id").agg(
-        F.collect_set("digest").alias("shared"), F.collect_set(F.when(F.col("crowded"), F.col("digest"))).alias("crowded"))
+        F.collect_set(half).alias("shared"), F.collect_set(F.when(F.col("crowded"), half)).alias("crowded"))
     # The texts are the large side: they stream past the chunks and needn't be sorted.
     # One shuffle serves both uses of the windows. For that both must read the same columns
-    # and rows, hence the number of places among the sums and the outer explode. Windows that
+    # and rows, hence the number of places and the share among the sums, and the outer explode. Windows that
     # very many documents may have are dealt over several tasks, and their sums merged.
     share = F.when(F.col("crowded"), F.pmod(F.hash("doc_id"), F.lit(SHARES)) + 1).otherwise(0)
     windows = (_windows(docs.join(shared.hint("shuffle_hash"), "doc_id"), min_words)
                .select("doc_id", "places", "digest", share.alias("share")).repartition("digest", "share"))
     ends = [F.min("first_doc_id").alias("first_doc_id"), F.max("last").alias("last")]
     parts = (windows.groupBy("digest", "share")
-             .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max(F.size("places")).alias("most"))
+             .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max(F.size("places")).alias("most"),
+                  F.max("share").alias("dealt"))
              .filter("most > 0").drop("most"))
-    merged = (parts.filter("share > 0").groupBy("digest").agg(*ends, F.collect_set("share").alias("shares"))
+    merged = (parts.filter("dealt > 0").groupBy("digest").agg(*ends, F.collect_set("share").alias("shares"))
               .select("digest", F.explode("shares").alias("share"), F.struct("first_doc_id", "last").alias("merged")))
     own_part = F.struct("first_doc_id", "last")
     repeated = (parts.join(merged, ["digest", "share"], "left")
@@ -194,13 +197,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     placed = windows.join(repeated, ["digest", "share"]).select(
         "doc_id", F.when(own, F.col("last")).otherwise(F.col("first_doc_id")).alias("other"),
         F.explode_outer("places").alias("place")).select("doc_id", "other", "place.*")
-    order = Window.partitionBy("doc_id").orderBy("word", "start", "size")
-    goes_on = (F.col("word") - F.lag("word").over(order) <= 1) & (F.lag("other").over(order) == F.col("other"))
+    order = Window.partitionBy("doc_id").orderBy("at", "size")
+    word, start = F.shiftright("at", 32), F.col("at").bitwiseAND(F.lit((1 << 32) - 1))
+    goes_on = (word - F.lag(word).over(order) <= 1) & (F.lag("other").over(order) == F.col("other"))
     return (placed.withColumn("begins", F.when(goes_on, 0).otherwise(1))
             .withColumn("run", F.sum("begins").over(order))
             .groupBy("doc_id", "run")
-            .agg(F.min("start").cast("long").alias("start"), F.max(F.col("start") + F.col("size")).cast("long").alias("stop"),
-                 (F.max("word") - F.min("word") + min_words).cast("long").alias("n_words"),
+            .agg(F.min(start).alias("start"), F.max(start + F.col("size")).alias("stop"),
+                 (F.max(word) - F.min(word) + min_words).alias("n_words"),
                  F.least("doc_id", F.min("other")).alias("first_doc_id"))
             .select("doc_id", "start", "stop", "n_words", "first_doc_id",
                     (F.col("doc_id") == F.col("first_doc_id")).alias("is_first")))
