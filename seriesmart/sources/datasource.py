@@ -6,7 +6,7 @@
 
 Filters on series and date become requests, so nothing else is asked for; this needs
 ``spark.sql.python.filterPushdown.enabled``, which :func:`seriesmart.session.build_session`
-sets. Requests are planned by the Spark driver. For whole registries use the jobs in
+sets. ``spark.readStream`` gives the same rows as the service gets new points. Requests are planned by the Spark driver. For whole registries use the jobs in
 ``seriesmart.plans.service``, which plan them as a table.
 """
 
@@ -16,6 +16,7 @@ import datetime as dt
 import json
 import re
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from decimal import Decimal, localcontext
 
@@ -45,6 +46,11 @@ def plan_windows(first: dt.date, last: dt.date, years: int = WINDOW_YEARS) -> It
         first = end + DAY
 
 
+def window_requests(series_id: int, first: dt.date, last: dt.date) -> list[Request]:
+    """The requests for all points of a series from ``first`` to ``last``."""
+    return [Request(series_id, f"?formato=json&dataInicial={a:%d/%m/%Y}&dataFinal={b:%d/%m/%Y}") for a, b in plan_windows(first, last)]
+
+
 def _date(text: object) -> dt.date | None:
     found = re.fullmatch(DAY_FIRST_DATE, text.strip(" "), re.ASCII) if isinstance(text, str) else None
     try:
@@ -110,8 +116,7 @@ class SeriesReader(D.DataSourceReader):
         codes = sorted(code for code in self.series if code is not None)
         if self.latest:
             return [Request(code, fetch.latest_text(self.latest)) for code in codes]
-        return [Request(code, f"?formato=json&dataInicial={a:%d/%m/%Y}&dataFinal={b:%d/%m/%Y}")
-                for code in codes for a, b in plan_windows(self.first, self.last)]
+        return [request for code in codes for request in window_requests(code, self.first, self.last)]
 
     def read(self, partition: Request | None) -> Iterator[tuple]:
         if partition is None:   # no requests at all
@@ -123,6 +128,59 @@ class SeriesReader(D.DataSourceReader):
             yield partition.series_id, None, None, None, NO_ANSWER
 
 
+class SeriesStream(D.DataSourceStreamReader):
+    """The points that each series gets, batch by batch.
+
+    An offset holds the date of the last point taken of every series. A batch asks for the dates
+    between two offsets, so one that is run again after a stop has the same points: none is
+    lost or repeated. A value that the service adds later for a date already passed isn't seen.
+    """
+
+    def __init__(self, options: dict, send: Callable[[str, float], tuple[int, str]]):
+        reader = SeriesReader(options, send)
+        if not reader.series:
+            raise ValueError("name the series of a stream by the option 'series'")
+        self.address, self.send, self.pause = reader.address, send, reader.pause
+        self.newest = reader.latest or 5    # points looked at for the last date, as some may be malformed
+        self.before = {str(code): (reader.first - DAY).isoformat() for code in sorted(reader.series)}
+        self.taken: dict[str, str] | None = None
+
+    def answer(self, request: Request) -> tuple[int | None, str | None]:
+        return fetch.ask(self.address.format(series_id=request.series_id) + request.query, self.send, self.pause)[1:]
+
+    def initialOffset(self) -> dict[str, str]:
+        self.taken = self.before
+        return self.before
+
+    def last_date(self, code: str) -> str | None:
+        """The date of the newest point, or null if the service doesn't tell."""
+        status, body = self.answer(Request(int(code), fetch.latest_text(self.newest)))
+        dates = [row[2].isoformat() for row in body_rows(int(code), body) if row[4] is None] if status == 200 else []
+        return max(dates, default=None)
+
+    def latestOffset(self) -> dict[str, str]:
+        with ThreadPoolExecutor(8) as pool:
+            found = dict(zip(self.before, pool.map(self.last_date, self.before)))
+        if self.taken is None and None in found.values():
+            # Spark hasn't said yet where the stream stands, so a silent series can't be left there.
+            raise RuntimeError(f"no latest points of series {[code for code, date in found.items() if date is None]}")
+        taken = {**self.before, **(self.taken or {})}
+        self.taken = taken | {code: max(date, taken[code]) for code, date in found.items() if date}
+        return self.taken
+
+    def partitions(self, start: dict[str, str], end: dict[str, str]) -> list[Request]:
+        self.taken = self.taken or end      # a restarted stream plans its last batch first
+        start = {**self.before, **start}
+        return [request for code, last in end.items() if code in start
+                for request in window_requests(int(code), dt.date.fromisoformat(start[code]) + DAY, dt.date.fromisoformat(last))]
+
+    def read(self, partition: Request) -> Iterator[tuple]:
+        status, body = self.answer(partition)
+        if status != 200:   # going on would lose the points
+            raise RuntimeError(f"series {partition.series_id}: no answer to {partition.query} (status {status})")
+        yield from body_rows(partition.series_id, body)
+
+
 class SeriesService(D.DataSource):
     """Observations straight from the service: ``(series_id, position, obs_date, value, reason)``.
 
@@ -131,6 +189,9 @@ class SeriesService(D.DataSource):
     ``latest`` for the last so many points. ``reason`` is null for valid items. It tells what is
     wrong with a malformed one, and ``no_answer`` stands for a failed request, which stops no
     other. A subclass can replace ``send`` to answer requests from elsewhere.
+
+    A stream needs the option ``series``. It begins at ``from`` and goes on with each new point. A
+    failed request for a batch stops it; started again, it takes up that batch.
     """
 
     send: Callable[[str, float], tuple[int, str]] = staticmethod(fetch.http_get)
@@ -144,3 +205,6 @@ class SeriesService(D.DataSource):
 
     def reader(self, schema) -> SeriesReader:
         return SeriesReader(self.options, self.send)
+
+    def streamReader(self, schema) -> SeriesStream:
+        return SeriesStream(self.options, self.send)

@@ -27,6 +27,8 @@ class RecordedService(SeriesService):
         Path(folder, f"asked-{series}-{uuid.uuid4().hex}").write_text(query)
         if not (file := Path(folder, f"{series}.json")).exists():
             return 404, "unknown"
+        if "dataInicial" in query and Path(folder, f"busy-{series}").exists():
+            return 503, "busy"
         items = json.loads(file.read_text())
         if found := re.match(r"/ultimos/(\d+)", query):
             return 200, json.dumps(items[-int(found[1]):])
@@ -71,6 +73,48 @@ def test_latest_points_and_failed_requests(service):
         reader.load().count()
 
 
+def test_restarted_stream_neither_loses_nor_repeats_points(spark, tmp_path):
+    spark.dataSource.register(RecordedService)
+    points = {1: [], 2: []}
+
+    def publish(series: int, *days: int) -> None:
+        points[series] += [{"data": f"{day:02}/03/2024", "valor": f"{series}.{day}"} for day in days]
+        (tmp_path / f"{series}.json").write_text(json.dumps(points[series]))
+
+    def run(**trigger) -> list[tuple[int, int]]:
+        stream = (spark.readStream.format("series_service").option("address", f"{tmp_path}/{{series_id}}/data")
+                  .option("series", "1,2").option("from", "2024-03-02").option("pause", "0").load())
+        query = (stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").option("path", f"{tmp_path}/points")
+                 .format("parquet").trigger(**trigger or {"availableNow": True}).start())
+        try:
+            if trigger:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination(120)
+        finally:
+            query.stop()
+        return sorted((r.series_id, r.obs_date.day) for r in spark.read.parquet(f"{tmp_path}/points").collect())
+
+    publish(1, 1, 2, 3)
+    publish(2, 2)
+    assert run() == [(1, 2), (1, 3), (2, 2)]
+    assert run() == [(1, 2), (1, 3), (2, 2)]
+    publish(1, 4, 5)
+    publish(2, 6)
+    (tmp_path / "busy-2").touch()
+    with pytest.raises(Exception, match="series 2: no answer"):
+        run()
+    (tmp_path / "busy-2").rename(tmp_path / "free-2")
+    publish(1, 7)
+    whole = [(1, 2), (1, 3), (1, 4), (1, 5), (1, 7), (2, 2), (2, 6)]
+    assert run(processingTime="1 second") == whole
+    (tmp_path / "2.json").rename(tmp_path / "gone.json")    # a series that doesn't answer stays where it is
+    publish(1, 8)
+    assert run(processingTime="1 second") == sorted([*whole, (1, 8)])
+    publish(2, 9)
+    assert run() == sorted([*whole, (1, 8), (2, 9)])
+
+
 def test_items_are_judged_as_in_the_jobs(spark):
     bodies = ['[{"data":"1/2/2024","valor":"1.5"},{"data":"30/02/2024","valor":"1"},{"data":"01/02/2024","valor":"1,5"},7,"x",null,'
               '{"valor":"1"},{"data":"01/02/2024"},{"data":"01/02/2024","valor":2.25},{"data":"01/02/2024","valor":1000000000000},'
