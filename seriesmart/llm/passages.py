@@ -175,11 +175,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.collect_set(half).alias("shared"), F.collect_set(F.when(F.col("crowded"), half)).alias("crowded"))
     # The texts are the large side: they stream past the chunks and needn't be sorted.
     # One shuffle serves both uses of the windows. For that both must read the same columns
-    # and rows, hence the number of places and the share among the sums, and the outer explode. Windows that
+    # and rows, hence the filter, the number of places and the share among the sums, and the outer explode. Windows that
     # very many documents may have are dealt over several tasks, and their sums merged.
     share = F.when(F.col("crowded"), F.pmod(F.hash("doc_id"), F.lit(SHARES)) + 1).otherwise(0)
     windows = (_windows(docs.join(shared.hint("shuffle_hash"), "doc_id"), min_words)
-               .select("doc_id", "places", "digest", share.alias("share")).repartition("digest", "share"))
+               .select("doc_id", "places", "digest", share.alias("share"))
+               .filter("digest is not null and share is not null").repartition("digest", "share"))
     ends = [F.min("first_doc_id").alias("first_doc_id"), F.max("last").alias("last")]
     parts = (windows.groupBy("digest", "share")
              .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max(F.size("places")).alias("most"),
