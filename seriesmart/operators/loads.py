@@ -7,6 +7,8 @@ incoming rows and the stored keys; writing is left to :mod:`seriesmart.sinks`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,12 +29,17 @@ def new_observations(valid: DataFrame, target: DataFrame) -> DataFrame:
             .select("arrival_id", "series_id", "obs_date", "value"))
 
 
-def rows_to_insert(valid: DataFrame, target: DataFrame, run_ts,
+def rows_to_insert(valid: DataFrame, target: DataFrame | list[DataFrame], run_ts,
                    order: list[str] = ARRIVAL_ORDER) -> DataFrame:
-    """The rows one load appends: first arrival of each absent key, stamped with the load instant."""
+    """The rows one load appends: first arrival of each absent key, stamped with the load instant.
+
+    ``target`` holds the stored rows, whole or in parts. Each part is joined by itself,
+    because a union would lose the buckets in which a part may lie.
+    """
     first = dedupe_keep_first(valid, order, keep=[c for c in ("arrival_id", "value")
                                                     if c in valid.columns])
-    absent = first.join(stored_keys(target), KEY, "left_anti")
+    parts = target if isinstance(target, list) else [target]
+    absent = reduce(lambda rows, part: rows.join(stored_keys(part), KEY, "left_anti"), parts, first)
     return stamp_ingestion(absent.select(*KEY, "value"), run_ts)
 
 

@@ -2,8 +2,8 @@
 
 A check never changes data.  ``run_checks`` evaluates a list of checks over
 named tables and reports one row per check:
-``(table_name, column_name, check_name, failures, passed)``.  Not-null and
-accepted-values checks of one table share a single aggregation pass.
+``(table_name, column_name, check_name, failures, passed)``, from one pass over each
+table.
 """
 
 from __future__ import annotations
@@ -53,48 +53,33 @@ MART_CHECKS = [
 ALL_CHECKS = STAGING_CHECKS + MART_CHECKS
 
 
-def _result(df: DataFrame, check: Check, failures) -> DataFrame:
-    return df.select(F.lit(check.table_name).alias("table_name"),
-                     F.lit(check.column_name).alias("column_name"),
-                     F.lit(check.check_name).alias("check_name"),
-                     failures.cast("bigint").alias("failures")) \
-             .withColumn("passed", F.col("failures") == 0)
-
-
-def _single_pass(table: DataFrame, checks: list[Check]) -> DataFrame:
-    """Not-null and accepted-values checks of one table in one aggregation."""
-    aggs = []
-    for i, c in enumerate(checks):
-        col = F.col(c.column_name)
-        if c.check_name == "not_null":
-            aggs.append(F.count_if(col.isNull()).alias(f"c{i}"))
-        else:
-            outside = F.when(~col.isin(*c.values), col)
-            aggs.append(F.count_distinct(outside).alias(f"c{i}"))
-    rows = ", ".join(f"'{c.table_name}', '{c.column_name}', '{c.check_name}', c{i}" for i, c in enumerate(checks))
-    return (table.agg(*aggs)
-            .selectExpr(f"stack({len(checks)}, {rows}) AS (table_name, column_name, check_name, failures)")
-            .withColumn("failures", F.col("failures").cast("bigint")).withColumn("passed", F.col("failures") == 0))
-
-
-def _unique(table: DataFrame, check: Check) -> DataFrame:
-    """Distinct non-null values occurring more than once."""
-    col = F.col(check.column_name)
-    repeated = (table.filter(col.isNotNull()).groupBy(col).count()
-                .agg(F.count_if(F.col("count") > 1).alias("n")))
-    return _result(repeated, check, F.col("n"))
+def _findings(table: DataFrame, checks: list[tuple[int, Check]]) -> DataFrame:
+    """``(check_no, value)`` for every row and check that counts it, from one pass over ``table``."""
+    found = []
+    for number, check in checks:
+        value = F.col(check.column_name)
+        counts = {"not_null": value.isNull(), "unique": value.isNotNull(),
+                  "accepted_values": ~value.isin(*check.values)}[check.check_name]
+        found.append(F.when(counts, F.struct(F.lit(number).alias("check_no"), value.cast("string").alias("value"))))
+    return table.select(F.explode(F.array_compact(F.array(*found))).alias("found")).select("found.*")
 
 
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
-    """Evaluate ``checks`` over ``tables``; an empty table passes every check."""
-    parts = []
-    for name in dict.fromkeys(c.table_name for c in checks):
-        mine = [c for c in checks if c.table_name == name]
-        flat = [c for c in mine if c.check_name in ("not_null", "accepted_values")]
-        if flat:
-            parts.append(_single_pass(tables[name], flat))
-        parts.extend(_unique(tables[name], c) for c in mine if c.check_name == "unique")
-    return reduce(DataFrame.unionByName, parts).select(*RESULT_COLUMNS)
+    """Evaluate ``checks`` over ``tables``; an empty table passes every check.
+
+    Failures are null rows, values on more than one row, and different values that aren't
+    accepted. Each table is read once, and the checks of all tables share one grouping.
+    """
+    numbered = list(enumerate(checks))
+    found = reduce(DataFrame.unionByName, [_findings(tables[name], [c for c in numbered if c[1].table_name == name])
+                                           for name in dict.fromkeys(c.table_name for c in checks)])
+    failures = {"not_null": F.col("n"), "unique": (F.col("n") > 1).cast("bigint"), "accepted_values": F.lit(1)}
+    sums = [F.coalesce(F.sum(F.when(F.col("check_no") == i, failures[c.check_name])), F.lit(0)).alias(f"c{i}")
+            for i, c in numbered]
+    rows = ", ".join(f"'{c.table_name}', '{c.column_name}', '{c.check_name}', c{i}" for i, c in numbered)
+    return (found.groupBy("check_no", "value").agg(F.count("*").alias("n")).agg(*sums)
+            .selectExpr(f"stack({len(checks)}, {rows}) AS (table_name, column_name, check_name, failures)")
+            .withColumn("passed", F.col("failures") == 0).select(*RESULT_COLUMNS))
 
 
 def check_not_null(table: DataFrame, columns: list[str] | None = None) -> DataFrame:

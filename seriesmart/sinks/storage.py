@@ -27,3 +27,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so it means the same wherever it is kept."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()

@@ -61,15 +61,19 @@ def snapshot_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 class StreamingLoad:
-    """The per-batch work of the ingest stream, with optional mart refresh after each batch."""
+    """The per-batch work of the ingest stream, with optional mart refresh after each batch.
+
+    Once ``merge_after`` loads lie beside the table, they are merged into it.
+    """
 
     def __init__(self, spark: SparkSession, work: str, observations: DataFrame | None = None,
-                 history: DataFrame | None = None, registry: DataFrame | None = None):
+                 history: DataFrame | None = None, registry: DataFrame | None = None, merge_after: int = 100):
         self.spark = spark
         self.work = work
         self.table = AppendOnlyTable(spark, f"{work}/observations", observations)
         self.history = history
         self.registry = registry
+        self.merge_after = merge_after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.history is not None:
@@ -89,6 +93,8 @@ class StreamingLoad:
         audit.write.mode("overwrite").parquet(f"{self.work}/batch_audit/batch_id={batch_id}")
         if self.history is not None:
             self.refresh_mart(batch_id)
+        if len(self.table.unmerged_loads()) >= self.merge_after:
+            self.table.merge()
 
     def sums(self, name: str, rows: DataFrame) -> None:
         """Store the monthly sums of ``rows(series_id, obs_date, value)``, replacing an earlier attempt's."""
