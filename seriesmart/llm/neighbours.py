@@ -4,12 +4,16 @@ A sample of the vectors is linked to its nearest neighbours and that graph is cu
 balanced parts that keep neighbours together. A small classifier learns the part from the
 vector. It then places every vector, and sends a query to its most probable parts, where
 all candidates are ranked by their exact distance. How many parts a query visits is the
-fewest that find the wanted share of true neighbours in the sample.
+fewest that find the wanted share of true neighbours in the sample. Large parts are split
+again, each by a classifier fitted on its own vectors, so the number of parts grows with the
+table, and the share that a query visits falls. Where a sample holds only a few vectors of each
+cluster, their neighbours lie further apart than those in the table, and more parts are visited than needed.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +26,7 @@ from seriesmart.session import stored
 NEIGHBOURS = 10
 SAMPLE = 8_000            # vectors that the partition and the classifier are fitted on
 SAMPLE_PART = 500         # sampled vectors per part
+PART_ROWS = 50_000        # different vectors above which a part is split again
 RECALL = 0.95             # share of true neighbours that the visited parts must hold in the sample
 BLOCK = 5_000             # vectors compared at a time
 _GRAPH = 10
@@ -115,11 +120,11 @@ class Router:
         return np.argsort(-(self._layer(vectors) @ self.output), 1, kind="stable")[:, :count]
 
 
-def fit_router(points: np.ndarray, recall: float = RECALL, epochs: int = 40) -> Router:
+def fit_router(points: np.ndarray, recall: float = RECALL, epochs: int = 40, sample_part: int = SAMPLE_PART) -> Router:
     """Cut the sample's neighbour graph into parts and learn to tell them apart."""
     random = np.random.Generator(np.random.PCG64(3))
     points = points.astype(float)
-    parts = max(1, len(points) // SAMPLE_PART)
+    parts = max(1, len(points) // sample_part)
     graph = _nearest(points, points, _GRAPH + 1) if parts > 1 else None
     part = balanced_parts(points, graph, parts, random) if parts > 1 else np.zeros(len(points), int)
     parts = int(part.max()) + 1
@@ -165,41 +170,105 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return rows.filter(F.size("embedding") == (sizes[0]["n"] if sizes else 0))
 
 
-def nearest_neighbours(rows: DataFrame, queries_every: int = 100, k: int = NEIGHBOURS) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for each query.
+ROUTED = "part long, vec_id long, embedding array<double>, asks boolean"
 
-    Queries are the rows whose ``vec_id`` is divisible by ``queries_every``; candidates are
-    all rows but the query's own. ``score`` is the Euclidean distance, ties go to the
-    smaller id. The rows and the queries of a part are compared in blocks of bounded size, and
-    a block passes on only its ``k`` best per query, so a part with very many rows is no burden on one task.
+
+def _split_parts(rows: DataFrame, part_rows: int, sample: int, sample_part: int, recall: float) -> DataFrame:
+    """``rows`` with every part of over ``part_rows`` different vectors split by a classifier of its own.
+
+    A part's classifier is fitted in one task on about ``sample`` different vectors, chosen by their hash,
+    and then applied to the part's rows in blocks. Copies of a vector can't be told apart and count once.
     """
-    vectors = stored(usable_vectors(rows), "vectors")
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
-    if sample.empty:
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    router = rows.sparkSession.sparkContext.broadcast(fit_router(np.stack(sample["embedding"].to_numpy())))
+    digest, scale = F.xxhash64("embedding"), 1 << 30
+    large = stored(rows.filter("not asks").groupBy("part")
+                   .agg(F.approx_count_distinct(digest).alias("different"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+                   .filter(F.col("different") > part_rows), "large-parts")
+    chosen = (rows.filter("not asks").join(large, "part")
+              .filter(F.pmod(digest, F.lit(scale)) < F.lit(sample * scale) / F.col("different"))
+              .groupBy("part", digest.alias("digest")).agg(F.first("embedding").alias("embedding")))
+
+    def fit(own: pd.DataFrame) -> pd.DataFrame:
+        router = fit_router(np.stack(own.sort_values("digest")["embedding"].to_numpy()), recall, sample_part=sample_part)
+        return pd.DataFrame({"part": own["part"].iloc[:1], "router": [pickle.dumps(router)]})
+
+    routers = stored(chosen.groupBy("part").applyInPandas(fit, "part long, router binary"), "routers")
+
+    def place(own: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+        if own.empty:
+            return pd.DataFrame({"part": [], "vec_id": [], "embedding": [], "asks": []})
+        router = pickle.loads(fitted["router"].iloc[0])
+        ranked = router.ranked(np.stack(own["embedding"].to_numpy()), router.visits)
+        inner = [list(parts if asks else parts[:1]) for parts, asks in zip(ranked, own["asks"])]
+        placed = own[["part", "vec_id", "embedding", "asks"]].assign(inner=inner).explode("inner")
+        return placed.assign(part=_inner_part(placed["part"], placed["inner"].astype(int))).drop(columns="inner")
+
+    in_blocks = rows.join(large, "part").withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), "blocks"))
+    per_block = routers.join(large, "part").select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "router")
+    split = (in_blocks.groupBy("part", "block").cogroup(per_block.groupBy("part", "block")).applyInPandas(place, ROUTED))
+    return rows.join(large, "part", "left_anti").select(*split.columns).unionByName(split)
+
+
+def _inner_part(part, inner):
+    """The number of a part within a part; no two have the same, however deep they lie."""
+    return part * 256 + inner + 1
+
+
+def routed_vectors(vectors: DataFrame, queries_every: int, part_rows: int = PART_ROWS, sample: int = SAMPLE,
+                   sample_part: int = SAMPLE_PART) -> DataFrame | None:
+    """``(part, vec_id, embedding, asks)``: each vector once in its own part, and each query in every part it visits.
+
+    None if there are no vectors. The wanted share of neighbours is spread over the levels of parts.
+    """
+    some = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
+    if some.empty:
+        return None
+    levels = max(1, math.ceil(math.log(max(1, vectors.count() / part_rows), max(2, sample // sample_part))))
+    recall = RECALL ** (1 / levels)
+    router = vectors.sparkSession.sparkContext.broadcast(
+        fit_router(np.stack(some["embedding"].to_numpy()), recall, sample_part=sample_part))
 
     def place(batches):
         for batch in batches:
             if len(batch):
                 ranked = router.value.ranked(np.stack(batch["embedding"].to_numpy()), router.value.visits)
-                yield batch.assign(parts=list(ranked.astype(np.int32)))
+                yield batch.assign(parts=list(_inner_part(0, ranked.astype(np.int64))))
 
-    placed = stored(vectors.mapInPandas(place, "vec_id long, embedding array<double>, parts array<int>"), "placed")
+    placed = stored(vectors.mapInPandas(place, "vec_id long, embedding array<double>, parts array<long>"), "placed")
+    own = placed.select(F.col("parts")[0].alias("part"), "vec_id", "embedding", F.lit(False).alias("asks"))
     asked = (placed.filter(F.pmod("vec_id", F.lit(queries_every)) == 0).dropDuplicates(["vec_id"])
-             .select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode("parts").alias("part")))
+             .select(F.explode("parts").alias("part"), "vec_id", "embedding", F.lit(True).alias("asks")))
+    rows = own.unionByName(asked)
+    for _ in range(levels - 1):
+        rows = stored(_split_parts(rows, part_rows, sample, sample_part, recall), "split")
+    return rows
+
+
+def nearest_neighbours(rows: DataFrame, queries_every: int = 100, k: int = NEIGHBOURS, **sizes_of_parts: int) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for each query.
+
+    Queries are the rows whose ``vec_id`` is divisible by ``queries_every``; candidates are
+    all rows but the query's own. ``score`` is the Euclidean distance, ties go to the
+    smaller id. The rows and the queries of a part are compared in blocks of bounded size, and
+    a block passes on only its ``k`` best per query, so a part with very many rows is no burden on one task.
+    ``sizes_of_parts`` are those of :func:`routed_vectors`.
+    """
+    routed = routed_vectors(stored(usable_vectors(rows), "vectors"), queries_every, **sizes_of_parts)
+    if routed is None:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    placed = routed.filter("not asks").drop("asks")
+    asked = routed.filter("asks").select(F.col("part").alias("part"), F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
     blocks = F.ceil(F.count("*") / BLOCK)
-    sizes = stored(placed.groupBy(F.col("parts")[0].alias("part")).agg(blocks.alias("blocks"))
-                   .join(asked.groupBy("part").agg(blocks.alias("query_blocks")), "part"), "parts")  # a row per part
+    sizes = stored(placed.groupBy("part").agg(blocks.alias("blocks"))
+                   .join(asked.groupBy("part").agg(blocks.alias("query_blocks")), "part"), "parts")
 
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    points = (placed.withColumn("part", F.col("parts")[0]).join(F.broadcast(sizes), "part")
+    points = (placed.join(sizes, "part")
               .select("part", F.pmod(F.xxhash64("vec_id", "embedding"), "blocks").alias("block"),
                       every("query_blocks").alias("query_block"), "vec_id", "embedding"))
-    asked = (asked.join(F.broadcast(sizes), "part")
-             .select("part", every("blocks").alias("block"),
+    asked = (asked.join(sizes, "part")
+             .select(F.col("part").alias("part"), every("blocks").alias("block"),
                      F.pmod(F.xxhash64("query_id"), "query_blocks").alias("query_block"), "query_id", "query"))
     group = ["part", "block", "query_block"]
 
