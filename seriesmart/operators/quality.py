@@ -2,8 +2,7 @@
 
 A check never changes data.  ``run_checks`` evaluates a list of checks over
 named tables and reports one row per check:
-``(table_name, column_name, check_name, failures, passed)``, from one pass over each
-table.
+``(table_name, column_name, check_name, failures, passed)``.
 """
 
 from __future__ import annotations
@@ -53,33 +52,35 @@ MART_CHECKS = [
 ALL_CHECKS = STAGING_CHECKS + MART_CHECKS
 
 
-def _findings(table: DataFrame, checks: list[tuple[int, Check]]) -> DataFrame:
-    """``(check_no, value)`` for every row and check that counts it, from one pass over ``table``."""
-    found = []
-    for number, check in checks:
-        value = F.col(check.column_name)
-        counts = {"not_null": value.isNull(), "unique": value.isNotNull(),
-                  "accepted_values": ~value.isin(*check.values)}[check.check_name]
-        found.append(F.when(counts, F.struct(F.lit(number).alias("check_no"), value.cast("string").alias("value"))))
-    return table.select(F.explode(F.array_compact(F.array(*found))).alias("found")).select("found.*")
+def _failures(table: DataFrame, column: str | None, checks: list[Check]) -> DataFrame:
+    """The results of ``checks`` from one pass over ``table``, grouped by ``column`` if they compare its values."""
+    value = [F.col(column).alias("value")] if column else []
+    counts = [F.count_if(F.col(c.column_name).isNull()).alias(f"nulls{i}") for i, c in enumerate(checks)]
+    failed = {"not_null": lambda i, c: F.coalesce(F.sum(f"nulls{i}"), F.lit(0)),
+              "unique": lambda i, c: F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)),
+              "accepted_values": lambda i, c: F.count_if(~F.col("value").isin(*c.values))}
+    rows = ", ".join(f"'{c.table_name}', '{c.column_name}', '{c.check_name}', c{i}" for i, c in enumerate(checks))
+    return (table.groupBy(*value).agg(F.count("*").alias("n"), *counts)
+            .agg(*[failed[c.check_name](i, c).alias(f"c{i}") for i, c in enumerate(checks)])
+            .selectExpr(f"stack({len(checks)}, {rows}) AS (table_name, column_name, check_name, failures)")
+            .withColumn("passed", F.col("failures") == 0))
 
 
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """Evaluate ``checks`` over ``tables``; an empty table passes every check.
 
     Failures are null rows, values on more than one row, and different values that aren't
-    accepted. Each table is read once, and the checks of all tables share one grouping.
+    accepted. A table is read once for each column whose values are compared; its null
+    counts come from the first of these passes.
     """
-    numbered = list(enumerate(checks))
-    found = reduce(DataFrame.unionByName, [_findings(tables[name], [c for c in numbered if c[1].table_name == name])
-                                           for name in dict.fromkeys(c.table_name for c in checks)])
-    failures = {"not_null": F.col("n"), "unique": (F.col("n") > 1).cast("bigint"), "accepted_values": F.lit(1)}
-    sums = [F.coalesce(F.sum(F.when(F.col("check_no") == i, failures[c.check_name])), F.lit(0)).alias(f"c{i}")
-            for i, c in numbered]
-    rows = ", ".join(f"'{c.table_name}', '{c.column_name}', '{c.check_name}', c{i}" for i, c in numbered)
-    return (found.groupBy("check_no", "value").agg(F.count("*").alias("n")).agg(*sums)
-            .selectExpr(f"stack({len(checks)}, {rows}) AS (table_name, column_name, check_name, failures)")
-            .withColumn("passed", F.col("failures") == 0).select(*RESULT_COLUMNS))
+    parts = []
+    for name in dict.fromkeys(c.table_name for c in checks):
+        mine = [c for c in checks if c.table_name == name]
+        compared = list(dict.fromkeys(c.column_name for c in mine if c.check_name != "not_null")) or [None]
+        for column in compared:
+            own = [c for c in mine if (column == compared[0] if c.check_name == "not_null" else c.column_name == column)]
+            parts.append(_failures(tables[name], column, own))
+    return reduce(DataFrame.unionByName, parts).select(*RESULT_COLUMNS)
 
 
 def check_not_null(table: DataFrame, columns: list[str] | None = None) -> DataFrame:
