@@ -20,7 +20,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     else:
         around = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     lowest = around.groupBy("a").agg(F.min("b").alias("low"))
-    moved = around.join(lowest, "a")
+    moved = around.join(lowest.hint("merge"), "a")  # a row per node: too many to send to every machine
     if large:
         moved = moved.filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
     else:

@@ -128,7 +128,7 @@ def _dense_links(prints: DataFrame, max_bits: int) -> DataFrame:
     centres = (around.groupBy("middle")
                .agg(F.min(F.when(F.col("close"), F.col("bits"))).alias("centre"), F.count("*").alias("n"))
                .filter("n > 1 and centre is not null"))
-    return (around.join(centres, "middle").filter("bits <> centre")
+    return (around.join(centres.hint("merge"), "middle").filter("bits <> centre")
             .select(F.col("centre").alias("a"), F.col("bits").alias("b")))
 
 
@@ -138,6 +138,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, dense_key: in
     Every pair under a key is compared, except where a key holds more than ``dense_key``
     fingerprints: those are linked through shared neighbours, which gives the same
     components. No pair is lost: one that meets only under crowded keys has both ends there.
+    Joins ask for a merge: Spark takes the rows made by ``explode`` to be as few as the
+    fingerprints, and would send all of them to every machine.
     """
     if not 0 <= max_bits <= 7:
         raise ValueError("the byte index needs max_bits from 0 to 7")
@@ -145,7 +147,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, dense_key: in
     crowded = stored(index.groupBy("key").count().filter(F.col("count") > dense_key).select("key"), "keys")
     dense = bool(crowded.take(1))
     sparse = index.join(crowded, "key", "left_anti") if dense else index
-    links = (sparse.alias("x").join(sparse.alias("y"), (F.col("x.key") == F.col("y.key")) & _linked(max_bits))
+    links = (sparse.alias("x").join(sparse.alias("y").hint("merge"), (F.col("x.key") == F.col("y.key")) & _linked(max_bits))
              .select(F.col("x.bits").alias("a"), F.col("y.bits").alias("b")))
     if dense:
         among = index.join(crowded, "key", "left_semi").select("bits").distinct()
@@ -166,10 +168,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct")
     roots = connected_components(fingerprint_links(distinct.select("bits"), max_bits, dense_key))
-    grouped = stored(distinct.join(roots.withColumnRenamed("node", "bits"), "bits", "left")
+    grouped = stored(distinct.join(roots.withColumnRenamed("node", "bits").hint("merge"), "bits", "left")
                      .select("bits", "first_id", F.coalesce("root", "bits").alias("root")), "groups")
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(grouped.join(smallest, "root").select("bits", "component_id"), "bits")
+    found = grouped.join(smallest.hint("merge"), "root").select("bits", "component_id")
+    return (prints.join(found.hint("merge"), "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tempfile
 from collections import defaultdict
 
 import numpy as np
@@ -94,6 +95,16 @@ def test_fingerprint_links_lose_no_pair(spark, bits):
     assert {v: found.get(v, v) for v in expected} == expected
 
 
+def test_fingerprints_are_not_sent_to_every_machine(spark):
+    path = tempfile.mkdtemp(prefix="prints-", dir="/tmp") + "/table"
+    spark.range(1000).select(F.xxhash64("id").alias("bits")).write.parquet(path)
+    links = simhash.fingerprint_links(spark.read.parquet(path))
+    for rows in (links, connected_components(links)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.root for r in connected_components(links).collect()} == {0}
