@@ -147,6 +147,15 @@ def test_same_day_rerun_replaces_only_its_series(spark):
     assert got.filter((F.col("run_date") == D(2025, 7, 3)) & (F.col("series_id") == 1)).count() == 1
 
 
+def test_audit_files_do_not_grow_with_the_series(spark):
+    path = f"{scratch()}/audit"
+    rows = [(n, D(2025, 7, 1 + n % 2), n // 2, 0, "2025-06-26", float(n), TS(2025, 7, 2, 9)) for n in range(400)]
+    write_snapshot_audit(spark.createDataFrame(rows, schemas.DAILY_SNAPSHOTS), path)
+    got = read_snapshot_audit(spark, path)
+    assert sorted(r.value for r in got.collect()) == [float(n) for n in range(400)]
+    assert len(got.inputFiles()) <= 2 * 8
+
+
 def test_mart_counts_add_up_to_fact(spark, sf001):
     t = Tables(spark, sf001)
     long = marts.label_indicators(t.series_history, t.series_registry)
