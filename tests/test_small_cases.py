@@ -122,6 +122,21 @@ def test_payload_items_kept_or_rejected_with_reason(spark):
     assert kept[13].value == Decimal("-2.5") and kept[13].obs_date == D(2024, 1, 15)
 
 
+def test_usual_items_read_like_any_other(spark):
+    """Items in the service's own form give the same as with their fields the other way round. Made up for the test."""
+    days = ["02/01/2024", "31/02/2024", "01/01/0000", "29/02/2023", "29/02/1500", "2/1/2024", "00/00/2024"]
+    values = ['"1.5"', "-0.00000001", '"999999999999.12345678"', "1000000000000", '"0.123456785"', '" 7 "', '"1,5"', "1e2", "null", "12", '"0012"', '"-"']
+    pairs = [(d, v) for d in days for v in values]
+    bodies = ["[" + ", ".join(form % pair for pair in pairs) + "]" for form in ('{"data":"%s","valor":%s}', '{ "data" : "%s", "valor" : %s }')]
+    bodies.append("[" + ",".join('{"valor":%s,"data":"%s"}' % (v, d) for d, v in pairs) + "]")
+    answers = spark.createDataFrame([(i, 0, 200, body) for i, body in enumerate(bodies)], "series_id long, window_no int, http_status int, body string")
+    found = {i: [] for i in range(3)}
+    for row in loads.answer_items(answers).orderBy("position").collect():
+        found[row.series_id].append((row.position, row.obs_date, row.value, row.reason))
+    assert len(found[0]) == len(pairs) and found[0] == found[1] == found[2]
+    assert {row[3] for row in found[0]} == {None, "bad_date", "bad_value"}
+
+
 @pytest.mark.parametrize("start, starts", [
     (D(1984, 1, 1), [D(1984, 1, 1), D(1994, 1, 2), D(2004, 1, 3), D(2014, 1, 4), D(2024, 1, 5)]),
     (D(1984, 2, 28), [D(1984, 2, 28), D(1994, 3, 1), D(2004, 3, 2), D(2014, 3, 3), D(2024, 3, 4)]),
