@@ -67,3 +67,8 @@ def test_backfill_sets_bad_rows_aside(spark):
     assert read_current(spark, paths["table"]).count() == 1
     aside = read_current(spark, paths["quarantine"]).collect()
     assert {(r.item_no, r.reason) for r in aside} == {(1, "bad_value"), (2, "bad_date")}
+
+
+def test_bodies_are_not_sent_to_every_machine(spark, sf0001):
+    plan = extract._refetch_answers(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "LeftOuter, BuildRight" not in plan
