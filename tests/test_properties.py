@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seriesmart import schemas
 from seriesmart.operators import ingest, loads, marts, quality
-from seriesmart.plans import backfill, history
+from seriesmart.plans import backfill, daily, history
 from seriesmart.sinks.files import (land_history_files, read_history_files, read_snapshot_audit,
                                     write_snapshot_audit)
 from seriesmart.sinks.tables import AppendOnlyTable, read_current, replace_table
@@ -156,6 +156,11 @@ def test_audit_files_do_not_grow_with_the_series(spark):
     assert len(got.inputFiles()) <= 2 * 8
 
 
+def test_arrivals_are_dealt_out_before_they_are_sorted(spark, sf001):
+    plan = daily.dedupe_keep_first(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
 def test_mart_counts_add_up_to_fact(spark, sf001):
     t = Tables(spark, sf001)
     long = marts.label_indicators(t.series_history, t.series_registry)
