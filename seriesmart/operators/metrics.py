@@ -13,6 +13,7 @@ from seriesmart.functions.dates import year_month
 from seriesmart.functions.numbers import pct_change_double
 
 DEFAULT_WINDOW_ROWS = 30
+SUM_TYPE = "decimal(30,8)"      # of values of VALUE_TYPE
 PERCENT_UNITS = ("percent per day", "percent per month")
 
 
@@ -31,11 +32,15 @@ def moving_avg_column(daily: Column, rows: int = DEFAULT_WINDOW_ROWS,
     """Mean of this row and up to ``rows - 1`` before it, for daily series only.
 
     The decimal values are summed exactly and divided once, so the result does
-    not depend on summation order.  "30d" means rows, not days.
+    not depend on summation order.  "30d" means rows, not days.  Running sums up to this
+    row and up to the rows before the average give it, so a wider average takes no longer.
     """
-    frame = _by_series(partition, order).rowsBetween(-(rows - 1), Window.currentRow)
-    mean = F.sum("value").over(frame).cast("double") / F.count("value").over(frame)
-    return F.when(daily, mean)
+    series = _by_series(partition, order)
+    up_to_now = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = series.rowsBetween(Window.unboundedPreceding, -rows)
+    total = F.sum("value").over(up_to_now) - F.coalesce(F.sum("value").over(before), F.lit(0).cast(SUM_TYPE))
+    n = F.count("value").over(up_to_now) - F.count("value").over(before)
+    return F.when(daily & (n > 0), total.cast("double") / n)
 
 
 def period_pct_change(history: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmart import schemas
-from seriesmart.operators import ingest, loads, marts, quality
+from seriesmart.operators import ingest, loads, marts, metrics, quality
 from seriesmart.plans import backfill, daily, history
 from seriesmart.sinks.files import (land_history_files, read_history_files, read_snapshot_audit,
                                     write_snapshot_audit)
@@ -248,3 +248,19 @@ def test_one_bad_item_costs_no_other(spark):
     assert found[(1, 1)] is None and found[(5, 0)] is None
     assert [found[(i, None)] for i in (2, 3, 4)] == ["bad_body"] * 3
     assert len(found) == 6
+
+
+def test_wide_averages_take_no_sliding_frame(spark):
+    registry = spark.createDataFrame([(1, "a", "A", "daily", D(2024, 1, 1), "x")], schemas.SERIES_REGISTRY)
+    days = [D(2024, 1, 1) + dt.timedelta(days=n) for n in range(12)]
+    # Made up for the test, with missing values at the start and in a row.
+    values = [None, Decimal("0.1"), Decimal("999999999999.99999999"), Decimal("-3"), None, None, None, Decimal("7.00000001"), 0, 1, 2, 3]
+    rows = spark.createDataFrame([(1, d, v if v is None else Decimal(v)) for d, v in zip(days, values)],
+                                 "series_id long, obs_date date, value decimal(20,8)")
+    found = metrics.enrich_history(rows, registry, 3)
+    assert "RowFrame, -2, currentrow" not in _plan(found)
+    expected = {}
+    for i, day in enumerate(days):
+        known = [Decimal(v) for v in values[max(0, i - 2):i + 1] if v is not None]
+        expected[day] = float(sum(known)) / len(known) if known else None
+    assert {r.obs_date: r.moving_avg for r in found.collect()} == expected
