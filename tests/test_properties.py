@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesmart import schemas
-from seriesmart.operators import ingest, loads, marts, metrics, quality
+from seriesmart.operators import ingest, loads, marts, metrics, quality, vintages
 from seriesmart.plans import backfill, daily, history
 from seriesmart.sinks.files import (land_history_files, read_history_files, read_snapshot_audit,
                                     write_snapshot_audit)
@@ -264,3 +264,9 @@ def test_wide_averages_take_no_sliding_frame(spark):
         known = [Decimal(v) for v in values[max(0, i - 2):i + 1] if v is not None]
         expected[day] = float(sum(known)) / len(known) if known else None
     assert {r.obs_date: r.moving_avg for r in found.collect()} == expected
+
+
+def test_mart_vintages_work_out_arrivals_once(spark, sf001):
+    t = Tables(spark, sf001)
+    found = vintages.mart_vintages(t.series_history, ingest.valid_snapshots(t.daily_snapshots), t.series_registry)
+    assert "max_by" not in _plan(found)
