@@ -6,7 +6,8 @@ are taken. First a gear hash rolls over the words of each text and cuts it where
 smallest among its neighbours. Cuts depend on the nearest words alone, so an insertion moves
 none but those beside it, and equal windows hold equal chunks. A window with a chunk that
 no other document has can't repeat. The other windows are then compared one by one, which
-gives passages their exact extent.
+gives passages their exact extent. They travel together, by a chunk that they share, and are
+joined to runs where they are compared: a row per window would fill the disks.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MIN_WORDS = 51      # a repeat counts from so many words on
-CROWDED = 1000      # windows of chunks that more documents have are dealt over several tasks,
-SHARES = 64         # over so many
+CROWDED = 1000      # a chunk that more documents have is too frequent to gather windows by,
+SHARES = 64         # and windows of nothing else are dealt over so many tasks
 _BLOCK = 1 << 16    # words hashed at a time, and about the rows of a batch
 
 # One random 64-bit number per byte value; the fixed seed keeps hashes equal on all machines.
@@ -88,11 +89,9 @@ def chunks(words: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, n
     return _range_hashes(words, cuts[:-1], cuts[1:] + memory), cut[:windows], cut[len(cut) - windows:]
 
 
-def _all_in(digests: np.ndarray, first: np.ndarray, after: np.ndarray, known: pa.Scalar) -> np.ndarray:
-    """Whether all chunks of each window are ``known``, by the upper halves of their digests."""
-    lacking = np.cumsum(~np.isin(digests.view(np.int64) >> 32, known.values.to_numpy(zero_copy_only=False)))
-    lacking = np.append(0, lacking)
-    return lacking[after] == lacking[first]
+def _known(digests: np.ndarray, halves: pa.Scalar) -> np.ndarray:
+    """Whether each digest is among those whose upper ``halves`` are given."""
+    return np.isin(digests.view(np.int64) >> 32, halves.values.to_numpy(zero_copy_only=False))
 
 
 def _by_text(docs: DataFrame, fields: list[T.StructField], rows_of: Callable[..., list[pa.Array]]) -> DataFrame:
@@ -123,30 +122,64 @@ def _chunks(docs: DataFrame, min_words: int) -> DataFrame:
     return _by_text(docs.select("doc_id", "text"), [T.StructField("digest", T.LongType())], rows_of)
 
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc_id, places, digest, crowded)``: every different window of ``shared`` chunks of a text, with its places.
+def _windows(docs: DataFrame, min_words: int, crowded: bool) -> DataFrame:
+    """``(doc_id, digest, word, window, start, stop)``: the windows of each text whose chunks are all ``shared``.
 
-    A line that fills a document is a few rows of it, so no digest gathers more rows than
-    there are documents. A place is the number of the first word and its first byte, in one
-    number to keep the shuffle small, and the bytes up to the end of the last word. A window is crowded if all its chunks are.
+    Neighbouring windows go by the ``digest`` of the first chunk in them that isn't frequent, in one
+    row: the number of the first one's first ``word``, and for each its own digest and its bytes.
+    Windows without such a chunk are ``crowded``. They are asked for apart and have a row and digest each.
     """
-    def rows_of(text: pa.Scalar, shared: pa.Scalar, crowded: pa.Scalar) -> list[pa.Array]:
+    def rows_of(text: pa.Scalar, shared: pa.Scalar, frequent: pa.Scalar) -> list[pa.Array]:
+        if crowded and not len(frequent.values):
+            return [pa.nulls(0)]
         starts, stops, words = split_words((text.as_py() or "").encode())
-        found = chunks(words, min_words)
-        first = np.flatnonzero(_all_in(*found, shared))
-        many = _all_in(*found, crowded)[first]
-        digests = _range_hashes(words, first, first + min_words).view(np.int64)
-        order = np.argsort(digests, kind="stable")
-        digests, begins = np.unique(digests[order], return_index=True)
-        first, many = first[order], many[order][begins]
-        size = stops[first + min_words - 1] - starts[first]
-        place = pa.StructArray.from_arrays([pa.array(first << 32 | starts[first]), pa.array(size.astype(np.int32))], names=["at", "size"])
-        return [pa.ListArray.from_arrays(pa.array(np.append(begins, len(order)), pa.int32()), place), pa.array(digests), pa.array(many)]
-
-    place = T.StructType([T.StructField("at", T.LongType()), T.StructField("size", T.IntegerType())])
+        digests, first, after = chunks(words, min_words)
+        lacking = np.append(0, np.cumsum(~_known(digests, shared)))
+        at = np.flatnonzero(lacking[after] == lacking[first])
+        rare = np.flatnonzero(~_known(digests, frequent))
+        key = np.append(rare, len(digests))[np.searchsorted(rare, first[at])]
+        wanted = (key >= after[at]) == crowded
+        at, key = at[wanted], key[wanted]
+        windows = _range_hashes(words, at, at + min_words)
+        begins = np.flatnonzero(crowded | (np.diff(at, prepend=-2) > 1) | (np.diff(key, prepend=-1) != 0))
+        row = pa.array(np.append(begins, len(at)), pa.int32())
+        return [pa.array((windows[begins] if crowded else digests[key[begins]]).view(np.int64)), pa.array(at[begins], pa.int32()),
+                pa.ListArray.from_arrays(row, pa.array(windows.view(np.int64))),
+                pa.ListArray.from_arrays(row, pa.array(starts[at], pa.int32())),
+                pa.ListArray.from_arrays(row, pa.array(stops[at + min_words - 1], pa.int32()))]
+
     return _by_text(docs.select("doc_id", "text", "shared", "crowded"),
-                    [T.StructField("places", T.ArrayType(place)), T.StructField("digest", T.LongType()),
-                     T.StructField("crowded", T.BooleanType())], rows_of)
+                    [T.StructField("digest", T.LongType()), T.StructField("word", T.IntegerType()),
+                     T.StructField("window", T.ArrayType(T.LongType())), T.StructField("start", T.ArrayType(T.IntegerType())),
+                     T.StructField("stop", T.ArrayType(T.IntegerType()))], rows_of)
+
+
+def _one_by_one(windows: DataFrame) -> DataFrame:
+    """A row per window: ``word`` and ``last_word`` are the same until windows are joined to runs."""
+    word = F.col("word") + F.col("nth")
+    return (windows.select("doc_id", "digest", "word", F.posexplode(F.arrays_zip("window", "start", "stop")).alias("nth", "at"))
+            .select("doc_id", "digest", word.alias("word"), word.alias("last_word"), "at.*"))
+
+
+def _repeated(windows: DataFrame) -> DataFrame:
+    """The windows that two documents have, each with the ``other`` document that it is held against.
+
+    The first document's own copy is held against the last one that has it, all others against
+    the first. So the smaller of a row's two ids is the first.
+    """
+    own = F.col("doc_id") == F.col("first")
+    return windows.filter("first < last").select("digest", "doc_id", F.when(own, F.col("last")).otherwise(F.col("first")).alias("other"),
+                                                 "word", "last_word", "start", "stop")
+
+
+def _runs(parts: DataFrame, *place: str) -> DataFrame:
+    """Neighbouring or overlapping parts of a ``place`` that are held against the same document, as one."""
+    order = Window.partitionBy(*place).orderBy("word", "last_word")
+    goes_on = (F.col("word") - F.lag("last_word").over(order) <= 1) & (F.lag("other").over(order) == F.col("other"))
+    return (parts.withColumn("begins", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("begins").over(order))
+            .groupBy(*place, "run")
+            .agg(F.min("other").alias("other"), F.min("word").alias("word"), F.max("last_word").alias("last_word"),
+                 F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -174,38 +207,19 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = found.join(shared, "digest").groupBy("doc_id").agg(
         F.collect_set(half).alias("shared"), F.collect_set(F.when(F.col("crowded"), half)).alias("crowded"))
     # The texts are the large side: they stream past the chunks and needn't be sorted.
-    # One shuffle serves both uses of the windows. For that both must read the same columns
-    # and rows, hence the filter, the number of places and the share among the sums, and the outer explode. Windows that
-    # very many documents may have are dealt over several tasks, and their sums merged.
-    share = F.when(F.col("crowded"), F.pmod(F.hash("doc_id"), F.lit(SHARES)) + 1).otherwise(0)
-    windows = (_windows(docs.join(shared.hint("shuffle_hash"), "doc_id"), min_words)
-               .select("doc_id", "places", "digest", share.alias("share"))
-               .filter("digest is not null and share is not null").repartition("digest", "share"))
-    ends = [F.min("first_doc_id").alias("first_doc_id"), F.max("last").alias("last")]
-    parts = (windows.groupBy("digest", "share")
-             .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"), F.max(F.size("places")).alias("most"),
-                  F.max("share").alias("dealt"))
-             .filter("most > 0").drop("most"))
-    merged = (parts.filter("dealt > 0").groupBy("digest").agg(*ends, F.collect_set("share").alias("shares"))
-              .select("digest", F.explode("shares").alias("share"), F.struct("first_doc_id", "last").alias("merged")))
-    own_part = F.struct("first_doc_id", "last")
-    repeated = (parts.join(merged, ["digest", "share"], "left")
-                .select("digest", "share", F.coalesce("merged", own_part).alias("ends")).select("digest", "share", "ends.*")
-                .filter("first_doc_id < last"))
-    # The first document's own copy is held against the last one that has it, all others against the first.
-    # So the smaller of a row's two ids is the first, and needn't be shuffled too.
-    own = F.col("doc_id") == F.col("first_doc_id")
-    placed = windows.join(repeated, ["digest", "share"]).select(
-        "doc_id", F.when(own, F.col("last")).otherwise(F.col("first_doc_id")).alias("other"),
-        F.explode_outer("places").alias("place")).select("doc_id", "other", "place.*")
-    order = Window.partitionBy("doc_id").orderBy("at", "size")
-    word, start = F.shiftright("at", 32), F.col("at").bitwiseAND(F.lit((1 << 32) - 1))
-    goes_on = (word - F.lag(word).over(order) <= 1) & (F.lag("other").over(order) == F.col("other"))
-    return (placed.withColumn("begins", F.when(goes_on, 0).otherwise(1))
-            .withColumn("run", F.sum("begins").over(order))
-            .groupBy("doc_id", "run")
-            .agg(F.min(start).alias("start"), F.max(start + F.col("size")).alias("stop"),
-                 (F.max(word) - F.min(word) + min_words).alias("n_words"),
-                 F.least("doc_id", F.min("other")).alias("first_doc_id"))
-            .select("doc_id", "start", "stop", "n_words", "first_doc_id",
-                    (F.col("doc_id") == F.col("first_doc_id")).alias("is_first")))
+    texts = docs.join(shared.hint("shuffle_hash"), "doc_id")
+    # Equal windows go by the same chunk, so one shuffle by chunks brings them together, and neighbours with them.
+    same = Window.partitionBy("digest", "window")
+    windows = (_one_by_one(_windows(texts, min_words, crowded=False).repartition("digest"))
+               .withColumn("first", F.min("doc_id").over(same)).withColumn("last", F.max("doc_id").over(same)))
+    # Windows that very many documents may have are summed up first, and dealt over several tasks to be joined.
+    crowded = _one_by_one(_windows(texts, min_words, crowded=True)).withColumn("share", F.pmod(F.hash("doc_id"), F.lit(SHARES)))
+    ends = (crowded.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.collect_set("share").alias("shares"))
+            .select("digest", "first", "last", F.explode("shares").alias("share")))
+    parts = (_runs(_repeated(windows), "digest", "doc_id")
+             .unionByName(_repeated(crowded.join(ends, ["digest", "share"]))).drop("digest"))
+    first = F.least("doc_id", "other")
+    return _runs(parts, "doc_id").select(
+        "doc_id", F.col("start").cast("long").alias("start"), F.col("stop").cast("long").alias("stop"),
+        (F.col("last_word") - F.col("word") + min_words).cast("long").alias("n_words"), first.alias("first_doc_id"),
+        (F.col("doc_id") == first).alias("is_first"))

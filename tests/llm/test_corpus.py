@@ -210,6 +210,15 @@ def test_passages_cover_what_a_search_of_all_windows_finds(spark, monkeypatch, m
     assert found == expected
 
 
+def test_neighbouring_windows_travel_in_one_row(spark):
+    text = prose(60, 500)
+    shared = passages.chunks(passages.split_words(text.encode())[2])[0].view(np.int64) >> 32
+    rows = spark.createDataFrame([(1, text, shared.tolist(), [])], "doc_id long, text string, shared array<int>, crowded array<int>")
+    found = passages._windows(rows, 51, crowded=False).collect()
+    assert sorted(r.word + k for r in found for k in range(len(r.window))) == list(range(450))
+    assert len(found) < 450 / 4
+
+
 def test_shards_keep_rows_when_one_is_appended(spark, docs):
     many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     before, after = sharding.assign_shards(many, 40).toPandas(), sharding.assign_shards(many, 41).toPandas()
