@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 from decimal import Decimal
 
 from seriesmart import schemas
 from seriesmart.operators import ingest
 from seriesmart.plans import backfill, extract
 from seriesmart.session import new_work_dir
-from seriesmart.sinks.files import read_history_files
+from seriesmart.sinks.files import land_history_files, read_history_files
 from seriesmart.sinks.tables import read_current
 from seriesmart.sources import fetch
 
 D = dt.date
 REQUESTS = "series_id long, window_no int, date_from date, date_to date"
 ATTEMPTS = "series_id long, date_from date, date_to date, attempt int, http_status int, body string"
+HISTORY = "series_id long, obs_date date, value decimal(20,8)"
 ANSWERS = "series_id long, window_no int, http_status int, body string"
 
 
@@ -59,6 +62,26 @@ def test_failed_and_empty_series_keep_their_files(spark):
     assert {(r.series_id, r.position, r.reason) for r in aside.collect()} == {(1, 1, "bad_date"), (2, 1, "bad_date")}
 
 
+def test_series_folder_holds_its_history_file_alone(spark):
+    rows = spark.createDataFrame([(n, D(2024, 1, day), Decimal(n)) for n in (1, 2) for day in (3, 2)], HISTORY)
+    folder = new_work_dir(spark, "land ing")
+    for _ in range(2):
+        land_history_files(rows, folder)
+    assert {name: os.listdir(f"{folder}/{name}") for name in os.listdir(folder)} == {
+        "series_id=1": ["history.json"], "series_id=2": ["history.json"]}
+    with open(f"{folder}/series_id=2/history.json") as file:
+        assert [(i["data"], Decimal(i["valor"])) for i in json.load(file)] == [("2024-01-02", 2), ("2024-01-03", 2)]
+
+
+def test_histories_land_over_files_that_spark_wrote(spark):
+    folder = new_work_dir(spark, "landing")
+    old = [(n, '[{"data":"2024-01-02","valor":"5"}]') for n in (1, 2)]
+    spark.createDataFrame(old, "series_id long, value string").write.partitionBy("series_id").text(folder)
+    land_history_files(spark.createDataFrame([(1, D(2024, 1, 3), Decimal(7))], HISTORY), folder)
+    files = ingest.loadable_history(read_history_files(spark, folder)).collect()
+    assert {(r.series_id, r.obs_date, r.value) for r in files} == {(1, D(2024, 1, 3), 7), (2, D(2024, 1, 2), 5)}
+
+
 def test_backfill_sets_bad_rows_aside(spark):
     landed = spark.createDataFrame([("1.json", 0, "2024-01-02", 1.0), ("1.json", 1, "2024-01-03", float("nan")),
                                     ("1.json", 2, "soon", 1.0)], schemas.LANDED_FILES)
